@@ -4,11 +4,19 @@ returns the result DataFrame (lazy; nothing is collected).
 These bind the operators to the publisher's table names and the default parameters
 (``as_of`` 2026-06-30, fiscal year from July in the calendar). Call the operators directly
 for other parameters.
+
+Jobs that produce a table of the batch (cleaned tables, lookups, curated analytics, plans)
+write it by overwrite under ``output_dir`` (layer/table) and return the table as read back
+from storage, which also cuts the lineage: a lost executor recomputes from the written
+files, not from the raw input. ``full_refresh`` runs every stage in order; while it runs,
+later stages read the cleaned tables that earlier stages wrote.
 """
 
 from __future__ import annotations
 
+import contextvars
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +24,65 @@ from pyspark.sql import functions as F
 from inkwell.operators import (
     analytics, basket, cleaning, enrich, measures, quality, reports, views,
 )
+from inkwell.plans import forecast, planning
 from inkwell.sources import landing, payloads
 from inkwell.sources.catalog import Sources
+from inkwell.sources.tables import output_dir, table_path, write_table
 
 AS_OF = dt.date(2026, 6, 30)
 
+# The sources of a running full refresh, so its stages share the tables already written.
+_ACTIVE: contextvars.ContextVar[Sources | None] = contextvars.ContextVar("inkwell_sources",
+                                                                          default=None)
+
 
 def _src(spark: SparkSession, folder: str) -> Sources:
+    active = _ACTIVE.get()
+    if active is not None and active.folder == folder:
+        return active
     return Sources(spark, folder)
 
 
+def store(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as ``<output_dir>/<layer>/<name>`` by overwrite and read it back."""
+    base = f"{output_dir(spark, folder)}/{layer}"
+    path = write_table(df, base, name)
+    stored = spark.read.parquet(path)
+    active = _ACTIVE.get()
+    if active is not None and active.folder == folder and name in cleaning.REQUIRED_COLUMNS:
+        active._cache[name] = stored
+    return stored
+
+
+def stored(layer: str):
+    """Make a job write its result as table ``<layer>/<job name>`` and return the stored table."""
+    def wrap(fn):
+        @functools.wraps(fn)
+        def job(spark: SparkSession, folder: str) -> DataFrame:
+            return store(spark, folder, layer, fn.__name__, fn(spark, folder))
+        job.layer = layer
+        return job
+    return wrap
+
+
 # ---- raw load and cleaning ------------------------------------------------------------------
 
 def load_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.landed_csv_counts(_src(spark, folder).landing)
+    """Write one typed raw table per landed CSV file and a quarantine table of corrupt
+    records (with their raw text); return good, empty and corrupt counts per file."""
+    land = _src(spark, folder).landing
+    for table_name in landing.LANDED_CSV_SCHEMAS:
+        store(spark, folder, "raw", table_name, landing.landed_table(land, table_name))
+    store(spark, folder, "raw", "quarantine", landing.quarantine(land))
+    return landing.landed_csv_counts(land)
 
 
 def _clean(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return _src(spark, folder).clean(name)
+        return store(spark, folder, "clean", name, _src(spark, folder).clean(name))
     job.__name__ = name
-    job.__doc__ = f"The cleaned table ``{name}``."
+    job.__doc__ = f"The cleaned table ``{name}``, written to the clean layer."
+    job.layer = "clean"
     return job
 
 
@@ -78,6 +124,7 @@ def required_column_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return quality.required_column_nulls(tables, cleaning.REQUIRED_COLUMNS)
 
 
+@stored("check")
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     recs = landing.csv_records(s.landing)
@@ -105,27 +152,33 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return quality.orphan_checks(s.orders, s.books, s.customers, date_dimension(spark, folder))
+    return quality.orphan_checks(s.orders, s.books, s.customers,
+                                 enrich.date_dimension(spark, s.holidays, as_of=AS_OF))
 
 
 # ---- web payloads and enrichment ----------------------------------------------------------
 
+@stored("enrich")
 def fx_monthly_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _src(spark, folder).fx_rates
 
 
+@stored("enrich")
 def fx_rates_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.fx_rates_with_fallback(spark, _src(spark, folder).landing)
 
 
+@stored("enrich")
 def holidays_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return _src(spark, folder).holidays
 
 
+@stored("enrich")
 def countries_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return _src(spark, folder).countries
 
 
+@stored("enrich")
 def book_metadata_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return payloads.book_metadata(s.books, s.landing)
@@ -136,11 +189,13 @@ def enrich_geography(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_geography(s.geography, s.countries)
 
 
+@stored("enrich")
 def convert_ledger_currency(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return enrich.convert_ledger_currency(s.ledger, s.fx_rates)
 
 
+@stored("enrich")
 def convert_order_currency(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return enrich.convert_order_currency(s.orders, s.customers, s.geography, s.fx_rates)
@@ -155,17 +210,20 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
         payloads.book_metadata(s.books, s.landing))
 
 
+@stored("curated")
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.date_dimension(spark, _src(spark, folder).holidays, as_of=AS_OF)
 
 
 # ---- curated analytics --------------------------------------------------------------------
 
+@stored("curated")
 def product_analytics(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.product_analytics(s.books, s.orders, s.returns)
 
 
+@stored("curated")
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.customer_lifetime(s.customers, s.orders, s.returns, AS_OF)
@@ -175,52 +233,63 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rfm_segments(customer_lifetime(spark, folder))
 
 
+@stored("curated")
 def employee_analytics(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.employee_analytics(s.employees, s.payroll, AS_OF)
 
 
+@stored("curated")
 def employee_performance(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.employee_performance(s.employees, s.reviews)
 
 
+@stored("curated")
 def monthly_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_sales_summary(_src(spark, folder).orders)
 
 
+@stored("curated")
 def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.inventory_trend(_src(spark, folder).inventory)
 
 
+@stored("curated")
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     life = analytics.customer_lifetime(s.customers, s.orders, s.returns, AS_OF)
     return analytics.sales_fact(s.orders, s.books, s.customers, life)
 
 
+@stored("curated")
 def finance_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.finance_fact(s.ledger, s.accounts)
 
 
+@stored("curated")
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cohort_retention(_src(spark, folder).orders)
 
 
+@stored("curated")
 def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_revenue_anomalies(_src(spark, folder).orders)
 
 
+@stored("curated")
 def co_purchase_affinity(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return basket.co_purchase_affinity(s.orders, s.books)
 
 
+@stored("curated")
 def monthly_channel_trends(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_channel_trends(_src(spark, folder).orders)
 
 
+@stored("curated")
 def growth_projection(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.growth_projection(monthly_channel_trends(spark, folder))
 
@@ -406,3 +475,327 @@ def region_row_filter(spark: SparkSession, folder: str,
                       regions: tuple[str, ...] = ("Northeast", "West")) -> DataFrame:
     s = _src(spark, folder)
     return reports.region_row_filter(s.orders, s.customers, regions)
+
+
+# ---- forecasts ------------------------------------------------------------------------------
+
+def _channel_series(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.channel_revenue(_src(spark, folder).orders)
+
+
+def wma_trend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of channel revenue by weighted mean plus least-squares trend."""
+    return forecast.wma_trend_forecast(_channel_series(spark, folder), ["Channel"], "revenue")
+
+
+def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of channel revenue as the last month's value, bounds 80% and 120%."""
+    return forecast.naive_forecast(_channel_series(spark, folder), ["Channel"], "revenue")
+
+
+def holt_linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of channel revenue by Holt's additive-trend smoothing."""
+    return forecast.model_forecast(_channel_series(spark, folder), ["Channel"], "revenue",
+                                   "holt_linear")
+
+
+def holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of channel revenue by seasonal smoothing (first form that fits)."""
+    return forecast.model_forecast(_channel_series(spark, folder), ["Channel"], "revenue",
+                                   "holt_winters")
+
+
+def auto_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six months of channel revenue by the model chosen per series (any history length)."""
+    return forecast.model_forecast(_channel_series(spark, folder), ["Channel"], "revenue",
+                                   "auto", min_points=1)
+
+
+def backtest_mape(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel: chosen model and the error of a refit without the last three months."""
+    return forecast.backtest(_channel_series(spark, folder), ["Channel"], "revenue")
+
+
+@stored("forecast")
+def forecast_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_sales(_src(spark, folder).orders)
+
+
+@stored("forecast")
+def forecast_genre_demand(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return forecast.forecast_genre_demand(s.orders, s.books)
+
+
+@stored("forecast")
+def forecast_financial(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return forecast.forecast_financial(s.ledger, s.accounts)
+
+
+@stored("forecast")
+def forecast_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return forecast.forecast_stock_cover(s.orders, s.inventory)
+
+
+@stored("forecast")
+def forecast_workforce(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return forecast.forecast_workforce(s.recruitment, s.payroll)
+
+
+FORECAST_JOBS = {
+    "forecast_sales": forecast_sales, "forecast_genre_demand": forecast_genre_demand,
+    "forecast_financial": forecast_financial, "forecast_stock_cover": forecast_stock_cover,
+    "forecast_workforce": forecast_workforce,
+}
+
+
+def _forecast_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: job(spark, folder) for name, job in FORECAST_JOBS.items()}
+
+
+def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_summary(_forecast_tables(spark, folder))
+
+
+@stored("check")
+def forecast_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_validation(_forecast_tables(spark, folder))
+
+
+def forecast_measures(spark: SparkSession, folder: str) -> DataFrame:
+    t = _forecast_tables(spark, folder)
+    return forecast.forecast_measures(t["forecast_sales"], t["forecast_genre_demand"],
+                                      t["forecast_financial"], t["forecast_stock_cover"],
+                                      t["forecast_workforce"])
+
+
+# ---- plans ----------------------------------------------------------------------------------
+
+def _plan(spark: SparkSession, folder: str, name: str, df: DataFrame, columns) -> DataFrame:
+    """Write a plan with its Draft status and return its planned columns."""
+    return store(spark, folder, "plan", name, planning.with_status(df)).select(*columns)
+
+
+def plan_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    df = planning.plan_revenue(_src(spark, folder).orders)
+    return _plan(spark, folder, "plan_revenue", df, df.columns)
+
+
+def plan_financial(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    df = planning.plan_financial(s.budget, s.accounts, s.orders)
+    return _plan(spark, folder, "plan_financial", df, df.columns)
+
+
+def plan_workforce(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    df = planning.plan_workforce(s.payroll, s.employees, s.departments, s.orders)
+    return _plan(spark, folder, "plan_workforce", df, df.columns)
+
+
+@stored("plan")
+def variance_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return planning.variance_analysis(s.budget, s.accounts)
+
+
+def variance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return planning.variance_summary(planning.variance_analysis(s.budget, s.accounts))
+
+
+def scenario_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.scenario_summary(plan_revenue(spark, folder), plan_financial(spark, folder),
+                                     plan_workforce(spark, folder))
+
+
+def scenario_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.scenario_pivot(scenario_summary(spark, folder))
+
+
+def plan_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.plan_vs_forecast(plan_revenue(spark, folder), forecast_sales(spark, folder))
+
+
+def plan_vs_budget(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return planning.plan_vs_budget(plan_financial(spark, folder), s.budget, s.accounts)
+
+
+def workforce_plan_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.workforce_plan_summary(plan_workforce(spark, folder))
+
+
+# ---- curated layer and the whole batch ------------------------------------------------------
+
+# Curated table -> the cleaned table or lookup it copies unchanged.
+CURATED_COPIES = {
+    "dim_accounts": "clean_accounts", "dim_cost_centers": "clean_cost_centers",
+    "dim_departments": "clean_departments", "dim_warehouses": "clean_warehouses",
+    "dim_geography": "clean_geography", "dim_authors": "clean_authors",
+    "dim_books": "clean_books", "dim_customers": "clean_customers",
+    "dim_employees": "clean_employees", "fact_orders": "clean_orders",
+    "fact_ledger": "clean_ledger", "fact_budget": "clean_budget",
+    "fact_inventory": "clean_inventory", "fact_returns": "clean_returns",
+    "fact_payroll": "clean_payroll", "fact_reviews": "clean_reviews",
+    "fact_recruitment": "clean_recruitment", "lookup_fx_rates": "fx_monthly_rates",
+    "lookup_holidays": "holidays_from_payloads", "lookup_countries": "countries_from_payloads",
+    "lookup_book_metadata": "book_metadata_from_payloads",
+}
+
+# Raw tables each source job reads; a job whose inputs are absent is skipped.
+_LOOKUP_SOURCES = {
+    "fx_monthly_rates": ("landing_files",), "holidays_from_payloads": ("landing_files",),
+    "countries_from_payloads": ("landing_files",),
+    "book_metadata_from_payloads": ("landing_files", "catalog_books"),
+}
+
+
+def _inputs(name: str) -> tuple[str, ...]:
+    if name in cleaning.RAW_CLEANERS:
+        return (cleaning.RAW_CLEANERS[name][0],)
+    if name in cleaning.LANDED_DIMENSIONS:
+        return ("landing_files",)
+    return _LOOKUP_SOURCES[name]
+
+
+def _empty_like(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table with the declared schema of a cleaned table or lookup: the builder
+    applied to empty raw tables of their declared schemas."""
+    from inkwell.sources.tables import empty_raw_table
+
+    class _Empty(Sources):
+        def raw(self, raw_name: str) -> DataFrame:
+            return empty_raw_table(spark, raw_name)
+
+    s = _Empty(spark, "")
+    if name.startswith("clean_"):
+        df = s.clean(name)
+    elif name == "book_metadata_from_payloads":
+        df = payloads.book_metadata(s.books, s.landing)
+    else:
+        df = {"fx_monthly_rates": lambda: s.fx_rates, "holidays_from_payloads": lambda: s.holidays,
+              "countries_from_payloads": lambda: s.countries}[name]()
+    return spark.createDataFrame([], df.schema)
+
+
+def _missing(spark: SparkSession, folder: str, raw_tables) -> list[str]:
+    from inkwell.sources.tables import table_exists
+    return [t for t in raw_tables if not table_exists(spark, folder, t)]
+
+
+def promote_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the cleaned dimensions, facts and lookups unchanged into the curated layer.
+
+    A source whose raw input is absent gives an empty curated table with the declared
+    schema. Returns one row per curated table: its source, the action and the row count.
+    """
+    lookups = {"fx_monthly_rates": fx_monthly_rates, "holidays_from_payloads":
+               holidays_from_payloads, "countries_from_payloads": countries_from_payloads,
+               "book_metadata_from_payloads": book_metadata_from_payloads}
+    rows = []
+    for table, source in CURATED_COPIES.items():
+        if _missing(spark, folder, _inputs(source)):
+            store(spark, folder, "curated", table, _empty_like(spark, source))
+            rows.append((table, None, "created_empty", 0))
+            continue
+        if source.startswith("clean_"):
+            src = store(spark, folder, "clean", source, _src(spark, folder).clean(source))
+        else:
+            src = lookups[source](spark, folder)
+        copied = store(spark, folder, "curated", table, src)
+        rows.append((table, source, "copied", copied.count()))
+    return spark.createDataFrame(
+        rows, "table_name string, source_table string, action string, rows bigint")
+
+
+def _stages():
+    """(stage, table, job) in run order; every job writes its own table."""
+    clean = [("clean", n, globals()[n]) for n in CLEANED_TABLES]
+    enrich_jobs = ["fx_monthly_rates", "holidays_from_payloads", "countries_from_payloads",
+                   "book_metadata_from_payloads", "convert_ledger_currency",
+                   "convert_order_currency"]
+    curated = ["date_dimension", "product_analytics", "customer_lifetime",
+               "employee_analytics", "employee_performance", "monthly_sales_summary",
+               "inventory_trend", "sales_fact", "finance_fact", "cohort_retention",
+               "daily_revenue_anomalies", "co_purchase_affinity", "monthly_channel_trends",
+               "growth_projection"]
+    plans = ["plan_revenue", "plan_financial", "plan_workforce", "variance_analysis"]
+    return ([("raw", "load_landing_csv", load_landing_csv)] + clean
+            + [("enrich", n, globals()[n]) for n in enrich_jobs]
+            + [("curated", n, globals()[n]) for n in curated]
+            + [("forecast", n, j) for n, j in FORECAST_JOBS.items()]
+            + [("plan", n, globals()[n]) for n in plans]
+            + [("check", "quality_report", quality_report),
+               ("check", "forecast_validation", forecast_validation),
+               ("check", "orphan_checks", orphan_checks),
+               ("check", "required_column_nulls", required_column_nulls)])
+
+
+# Raw tables each stage's jobs need beyond the cleaned tables' own inputs.
+_NEEDS = {
+    "load_landing_csv": ("landing_files",),
+    "convert_ledger_currency": ("ledger_entries", "landing_files"),
+    "convert_order_currency": ("book_orders", "trade_customers", "landing_files"),
+    "date_dimension": ("landing_files",),
+    "product_analytics": ("catalog_books", "book_orders", "book_returns"),
+    "customer_lifetime": ("trade_customers", "book_orders", "book_returns"),
+    "employee_analytics": ("staff", "payroll_lines"),
+    "employee_performance": ("staff", "staff_reviews"),
+    "monthly_sales_summary": ("book_orders",),
+    "inventory_trend": ("stock_snapshots",),
+    "sales_fact": ("book_orders", "catalog_books", "trade_customers", "book_returns"),
+    "finance_fact": ("ledger_entries", "landing_files"),
+    "cohort_retention": ("book_orders",),
+    "daily_revenue_anomalies": ("book_orders",),
+    "co_purchase_affinity": ("book_orders", "catalog_books"),
+    "monthly_channel_trends": ("book_orders",),
+    "growth_projection": ("book_orders",),
+    "forecast_sales": ("book_orders",),
+    "forecast_genre_demand": ("book_orders", "catalog_books"),
+    "forecast_financial": ("ledger_entries", "landing_files"),
+    "forecast_stock_cover": ("book_orders", "stock_snapshots"),
+    "forecast_workforce": ("requisitions", "payroll_lines"),
+    "plan_revenue": ("book_orders",),
+    "plan_financial": ("budget_lines", "landing_files", "book_orders"),
+    "plan_workforce": ("payroll_lines", "staff", "landing_files", "book_orders"),
+    "variance_analysis": ("budget_lines", "landing_files"),
+    "quality_report": ("landing_files",) + tuple(t for t, _ in cleaning.RAW_CLEANERS.values()),
+    "forecast_validation": ("book_orders", "catalog_books", "ledger_entries", "landing_files",
+                            "stock_snapshots", "requisitions", "payroll_lines"),
+    "orphan_checks": ("book_orders", "catalog_books", "trade_customers", "landing_files"),
+    "required_column_nulls": ("landing_files",) + tuple(
+        t for t, _ in cleaning.RAW_CLEANERS.values()),
+}
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole batch from landed files to curated, forecast and plan tables.
+
+    Stages run in order (raw, clean, enrich, curated, forecast, plan, check); every table
+    is written by overwrite, so a rerun, or a restart after a stop, gives the same tables
+    without duplicated rows. Later stages read the cleaned tables written earlier in the
+    run. A job whose raw inputs are absent is skipped and reported as such. Returns one row
+    per table: stage, table name, row count and status.
+    """
+    sources = Sources(spark, folder)
+    token = _ACTIVE.set(sources)
+    rows = []
+    try:
+        for stage, name, job in _stages():
+            needs = _NEEDS.get(name) or _inputs(name)
+            if _missing(spark, folder, needs):
+                rows.append((stage, name, None, "skipped"))
+                continue
+            if stage == "check" and name in ("orphan_checks", "required_column_nulls"):
+                df = store(spark, folder, "check", name, job(spark, folder))
+            else:
+                df = job(spark, folder)
+            rows.append((stage, name, df.count(), "written"))
+    finally:
+        _ACTIVE.reset(token)
+    return spark.createDataFrame(
+        rows, "stage string, table_name string, rows bigint, status string")

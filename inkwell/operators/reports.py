@@ -43,6 +43,11 @@ def top5_book_trend(orders: DataFrame, k: int = 5) -> DataFrame:
         F.sum("TotalAmount").alias("revenue"))
 
 
+def _step(step: int, label: str, amount) -> F.Column:
+    return F.struct(F.lit(step).alias("step"), F.lit(label).alias("label"),
+                    amount.alias("amount"))
+
+
 def profit_waterfall(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Revenue, cost of goods, gross profit, other expenses and operating profit, in order."""
     lg = ledger_with_accounts(ledger, accounts)
@@ -56,11 +61,11 @@ def profit_waterfall(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     cogs = -F.abs(F.coalesce("cogs", z))
     other = -F.abs(F.coalesce("other", z))
     steps = sums.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("step"), F.lit("Revenue").alias("label"), rev.alias("amount")),
-        F.struct(F.lit(2), F.lit("COGS"), cogs),
-        F.struct(F.lit(3), F.lit("Gross Profit"), rev + cogs),
-        F.struct(F.lit(4), F.lit("Other Expenses"), other),
-        F.struct(F.lit(5), F.lit("Operating Profit"), rev + cogs + other),
+        _step(1, "Revenue", rev),
+        _step(2, "COGS", cogs),
+        _step(3, "Gross Profit", rev + cogs),
+        _step(4, "Other Expenses", other),
+        _step(5, "Operating Profit", rev + cogs + other),
     )))
     return steps.select(F.col("step").cast("int"), "label", "amount")
 
@@ -92,17 +97,21 @@ def salary_distribution(payroll: DataFrame, employees: DataFrame,
         F.percentile("BaseSalary", 0.75).alias("q3"), F.max("BaseSalary").alias("max_salary"))
 
 
+def _stage(order: int, stage: str, count, prev) -> F.Column:
+    return F.struct(F.lit(order).alias("stage_order"), F.lit(stage).alias("stage"),
+                    count.alias("count"), prev.alias("prev"))
+
+
 def recruitment_funnel(recruitment: DataFrame) -> DataFrame:
     """Applications, interviews, offers and acceptances with conversion between stages."""
     sums = recruitment.agg(
         F.sum("ApplicationsReceived").alias("a"), F.sum("Interviewed").alias("i"),
         F.sum("OffersExtended").alias("o"), F.sum("OfferAccepted").alias("c"))
     stages = sums.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("stage_order"), F.lit("Applications").alias("stage"),
-                 F.col("a").alias("count"), F.lit(None).cast("long").alias("prev")),
-        F.struct(F.lit(2), F.lit("Interviews"), F.col("i"), F.col("a")),
-        F.struct(F.lit(3), F.lit("Offers"), F.col("o"), F.col("i")),
-        F.struct(F.lit(4), F.lit("Acceptances"), F.col("c"), F.col("o")),
+        _stage(1, "Applications", F.col("a"), F.lit(None).cast("long")),
+        _stage(2, "Interviews", F.col("i"), F.col("a")),
+        _stage(3, "Offers", F.col("o"), F.col("i")),
+        _stage(4, "Acceptances", F.col("c"), F.col("o")),
     )))
     return stages.select(
         F.col("stage_order").cast("int"), "stage", F.col("count").cast("long"),
@@ -114,17 +123,13 @@ def org_breakdown(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Each employee under department and manager, with both headcounts."""
     j = employees.join(departments.select("DepartmentID", "DepartmentName"), "DepartmentID",
                        "left")
-    dept_n = j.groupBy("DepartmentName").agg(F.count(F.lit(1)).alias("department_headcount"))
-    mgr_n = j.groupBy("DepartmentName", "ManagerID").agg(
-        F.count(F.lit(1)).alias("manager_headcount"))
-    out = j.join(dept_n, j["DepartmentName"].eqNullSafe(dept_n["DepartmentName"]), "left").drop(
-        dept_n["DepartmentName"])
-    out = out.join(mgr_n, out["DepartmentName"].eqNullSafe(mgr_n["DepartmentName"])
-                   & out["ManagerID"].eqNullSafe(mgr_n["ManagerID"]), "left").drop(
-        mgr_n["DepartmentName"]).drop(mgr_n["ManagerID"])
-    return out.select("DepartmentName", "ManagerID", "EmployeeID",
-                      full_name().alias("employee_name"), "department_headcount",
-                      "manager_headcount")
+    # Window partitions group NULL keys together, as the headcounts require.
+    one = F.count(F.lit(1))
+    return j.select("DepartmentName", "ManagerID", "EmployeeID",
+                    full_name().alias("employee_name"),
+                    one.over(Window.partitionBy("DepartmentName")).alias("department_headcount"),
+                    one.over(Window.partitionBy("DepartmentName", "ManagerID"))
+                    .alias("manager_headcount"))
 
 
 def salary_ranges(recruitment: DataFrame) -> DataFrame:

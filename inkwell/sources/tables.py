@@ -7,6 +7,7 @@ the scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -36,18 +37,85 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     return path.getFileSystem(conf).exists(path)
 
 
+# Declared schemas of the raw Parquet tables, used to create empty tables of the right
+# shape when a source is absent.
+RAW_SCHEMAS: dict[str, str] = {
+    "book_orders": "OrderID string, OrderDate string, CustomerID string, BookID string, "
+                   "Quantity bigint, UnitPrice double, Discount double, TotalAmount double, "
+                   "OrderStatus string, ShipDate string, DeliveryDate string, "
+                   "WarehouseID string, SalesRepID string, Channel string",
+    "ledger_entries": "TransactionID string, TransactionDate string, AccountID bigint, "
+                      "BookID string, Amount double, Currency string, TransactionType string, "
+                      "FiscalYear string, FiscalQuarter string, FiscalMonth bigint, "
+                      "CostCenterID string, Description string",
+    "budget_lines": "BudgetID string, FiscalYear string, FiscalQuarter string, "
+                    "FiscalMonth bigint, AccountID bigint, CostCenterID string, "
+                    "BudgetAmount double, ActualAmount double, Variance double, "
+                    "VariancePct double",
+    "stock_snapshots": "InventoryID string, BookID string, WarehouseID string, "
+                       "SnapshotDate string, QuantityOnHand bigint, QuantityReserved bigint, "
+                       "QuantityAvailable bigint, ReorderPoint bigint, ReorderQuantity bigint, "
+                       "UnitCost double, TotalInventoryValue double, DaysOfSupply bigint, "
+                       "Status string",
+    "book_returns": "ReturnID string, OrderID string, BookID string, CustomerID string, "
+                    "ReturnDate string, Quantity bigint, Reason string, ReturnStatus string, "
+                    "RefundAmount double, Condition string, RestockStatus string",
+    "payroll_lines": "PayrollID string, EmployeeID string, PayPeriodStart string, "
+                     "PayPeriodEnd string, BaseSalary double, Bonus double, Overtime double, "
+                     "Deductions double, NetPay double, PayDate string",
+    "staff_reviews": "ReviewID string, EmployeeID string, ReviewDate string, ReviewerID string, "
+                     "PerformanceRating string, GoalsMet string, Strengths string, "
+                     "AreasForImprovement string, OverallScore double",
+    "requisitions": "RequisitionID string, DepartmentID string, JobTitle string, "
+                    "OpenDate string, CloseDate string, Status string, "
+                    "ApplicationsReceived bigint, Interviewed bigint, OffersExtended bigint, "
+                    "OfferAccepted bigint, HiringManagerID string, SalaryRangeMin double, "
+                    "SalaryRangeMax double, TimeToFillDays bigint",
+    "catalog_books": "BookID string, Title string, AuthorID string, Genre string, "
+                     "SubGenre string, ISBN string, PublishDate string, ListPrice double, "
+                     "Format string, PageCount bigint, PrintRunSize bigint, "
+                     "ImprintName string, Status string",
+    "trade_customers": "CustomerID string, CustomerName string, CustomerType string, "
+                       "ContactEmail string, City string, State string, Country string, "
+                       "Region string, GeoID string, CreditLimit double, PaymentTerms string, "
+                       "IsActive string, AccountOpenDate string",
+    "staff": "EmployeeID string, FirstName string, LastName string, Email string, "
+             "HireDate string, DepartmentID string, JobTitle string, ManagerID string, "
+             "EmploymentType string, Location string, GeoID string, IsActive string",
+    "landing_files": "path string, content string, content_type string, landed_at timestamp",
+}
+
+
+def empty_raw_table(spark: SparkSession, name: str) -> DataFrame:
+    """An empty DataFrame with the declared schema of a raw table."""
+    return spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Large intermediate results are written here to cut lineage; a machine-local temporary
     folder would not survive the loss of an executor on a cluster.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder")
     return d.rstrip("/")
 
 
+def output_dir(spark: SparkSession, source_folder: str) -> str:
+    """Where the tables built from one source folder are written.
+
+    ``inkwell.output.dir`` names it when set; otherwise it is a folder under the shared
+    checkpoint folder named after the source, so a rerun overwrites the same tables.
+    """
+    explicit = spark.conf.get("inkwell.output.dir", None)
+    if explicit:
+        return explicit.rstrip("/")
+    tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_work_dir(spark)}/inkwell-tables/{tag}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's tables."""
     return os.path.join(shared_work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
