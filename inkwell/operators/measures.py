@@ -196,8 +196,8 @@ def inventory_measures(inventory: DataFrame, ledger: DataFrame, accounts: DataFr
         F.max_by(F.struct("SnapshotDate", "current_value", "units_on_hand", "avg_days_of_supply",
                           "low_stock_items"), "SnapshotDate").alias("l"))
     cogs = ledger_with_accounts(ledger, accounts).filter(F.col("_cat") == COGS).agg(
-        F.abs(F.sum("Amount")).alias("_cogs"))
-    j = latest.crossJoin(F.broadcast(cogs))  # one row
+        F.abs(F.sum("Amount")))
+    j = latest.withColumn("_cogs", cogs.scalar())
     return j.select(
         "WarehouseID", F.col("l.SnapshotDate").alias("latest_date"),
         F.col("l.current_value").alias("current_value"),
@@ -238,7 +238,7 @@ def workforce_measures(employees: DataFrame, ledger: DataFrame, accounts: DataFr
         F.count_if(et == "full-time").alias("full_time"),
         F.count_if(et.isin("part-time", "contract")).alias("part_time_contract"),
         F.avg(F.lit(as_of.year) - F.year("HireDate")).alias("avg_tenure_years"))
-    j = agg.crossJoin(F.broadcast(revenue_total(ledger, accounts)))  # one row
+    j = agg.withColumn("_revenue", revenue_total(ledger, accounts).scalar())
     return j.select("DepartmentID", "headcount", "full_time", "part_time_contract",
                     F.col("avg_tenure_years").cast("double"),
                     safe_div("_revenue", "headcount").alias("revenue_per_employee"))
@@ -279,9 +279,8 @@ def recruitment_measures(recruitment: DataFrame, ledger: DataFrame,
         F.avg(F.when(st == "filled", F.col("TimeToFillDays"))).alias("avg_time_to_fill"),
         F.sum("OfferAccepted").alias("_acc"), F.sum("OffersExtended").alias("_ext"),
         F.sum("Interviewed").alias("_int"), F.sum("ApplicationsReceived").alias("_app"))
-    fees = ledger.filter(F.col("AccountID") == fee_account).agg(
-        F.abs(F.sum("Amount")).alias("_fees"))
-    j = agg.crossJoin(F.broadcast(fees))  # one row
+    fees = ledger.filter(F.col("AccountID") == fee_account).agg(F.abs(F.sum("Amount")))
+    j = agg.withColumn("_fees", fees.scalar())
     return j.select("DepartmentID", "open_positions", "filled", "avg_time_to_fill",
                     safe_div("_acc", "_ext").alias("offer_acceptance_rate"),
                     safe_div("_int", "_app").alias("interview_rate"),

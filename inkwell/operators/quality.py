@@ -71,15 +71,15 @@ def table_counts(raw: DataFrame, clean: DataFrame, name: str, corrupt: DataFrame
                  empty: DataFrame | None = None) -> DataFrame:
     """raw_rows, corrupt_rows, empty records and clean_rows of one cleaned table.
 
-    ``corrupt`` and ``empty`` are one-row counts for landed CSV files.
+    ``corrupt`` and ``empty`` are one-row counts for landed CSV files. Each count is a
+    scalar subquery, so the result is one row without joining the counts.
     """
-    r = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    c = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-    out = r.crossJoin(c)
-    out = out.crossJoin(corrupt) if corrupt is not None else out.withColumn(
-        "corrupt_rows", F.lit(0).cast("long"))
-    out = out.crossJoin(empty) if empty is not None else out.withColumn(
-        "empty_rows", F.lit(0).cast("long"))
+    zero = F.lit(0).cast("long")
+    out = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumns({
+        "clean_rows": clean.agg(F.count(F.lit(1))).scalar(),
+        "corrupt_rows": corrupt.scalar() if corrupt is not None else zero,
+        "empty_rows": empty.scalar() if empty is not None else zero,
+    })
     return out.select(F.lit(name).alias("table_name"), "raw_rows", "corrupt_rows", "empty_rows",
                       "clean_rows")
 

@@ -82,8 +82,8 @@ def dense_rank_by(df: DataFrame, value: str, name: str = "dense_rank",
 def ntile_by(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
     """Split rows in ``order`` into ``buckets`` groups 1..buckets, sizes differing by at most
     one and the larger groups first (the same split as ``ntile``)."""
-    total = df.select(F.count(F.lit(1)).alias("_total"))
-    numbered = global_row_number(df, order, "_rn").crossJoin(F.broadcast(total))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    numbered = global_row_number(df, order, "_rn").withColumn("_total", total)
     q = F.floor(F.col("_total") / buckets)
     r = F.col("_total") % buckets
     big = r * (q + 1)

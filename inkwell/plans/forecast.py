@@ -42,13 +42,11 @@ def monthly_series(df: DataFrame, keys: Sequence[str], date_col: str,
 def _with_origin(series: DataFrame, keys: Sequence[str], table_origin: bool) -> DataFrame:
     """Add ``_origin``: the month that forecast steps count from.
 
-    With ``table_origin`` it is the last month over all series (a one-row aggregate joined
-    by broadcast), else each series' own last month.
+    With ``table_origin`` it is the last month over all series (a scalar subquery), else
+    each series' own last month.
     """
     if table_origin:
-        last = series.agg(F.max("month").alias("_origin")).withColumn("_one", F.lit(1))
-        return series.withColumn("_one", F.lit(1)).join(
-            F.broadcast(last), "_one").drop("_one")
+        return series.withColumn("_origin", series.agg(F.max("month")).scalar())
     return series.withColumn("_origin", F.max("month").over(Window.partitionBy(*keys)))
 
 

@@ -34,9 +34,8 @@ def last_order_month(orders: DataFrame) -> DataFrame:
 
 
 def _attach_origin(df: DataFrame, origin: DataFrame) -> DataFrame:
-    """Add the one-row ``plan_origin`` to every row (a broadcast join with one row)."""
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(origin.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Add the one-row, one-column ``origin`` to every row as a scalar subquery."""
+    return df.withColumn("plan_origin", origin.scalar())
 
 
 def _monthly_rate(annual: Column) -> Column:
@@ -113,8 +112,8 @@ def plan_financial(budget: DataFrame, accounts: DataFrame, orders: DataFrame,
     Budget lines of the greatest FiscalYear (unknown accounts left out) are summed per
     account type and FiscalMonth; those sums in month order are the pattern.
     """
-    latest = budget.agg(F.max("FiscalYear").alias("_fy"))
-    lines = budget.join(F.broadcast(latest), budget["FiscalYear"] == latest["_fy"]).join(
+    latest = budget.agg(F.max("FiscalYear")).scalar()
+    lines = budget.filter(F.col("FiscalYear") == latest).join(
         accounts.select("AccountID", "AccountType"), "AccountID")
     monthly = lines.groupBy("AccountType", "FiscalMonth").agg(
         F.sum("BudgetAmount").alias("amount"))

@@ -99,11 +99,11 @@ def static_fx_rates(spark: SparkSession, rates: dict[str, float] = STATIC_FX_RAT
                     years: tuple[int, ...] = STATIC_FX_YEARS) -> DataFrame:
     """Every month of ``years`` for each fixed rate, tagged ``fallback_static``."""
     cur = spark.createDataFrame(list(rates.items()), "currency string, rate double")
-    months = spark.range(1).select(F.explode(F.sequence(
+    months = F.sequence(
         F.make_date(F.lit(min(years)), F.lit(1), F.lit(1)),
         F.make_date(F.lit(max(years)), F.lit(12), F.lit(1)),
-        F.expr("INTERVAL 1 MONTH"))).alias("rate_month"))
-    return months.crossJoin(F.broadcast(cur)).select(
+        F.expr("INTERVAL 1 MONTH"))
+    return cur.select(F.explode(months).alias("rate_month"), "currency", "rate").select(
         "rate_month", "currency", "rate", F.lit("USD").alias("base"),
         F.lit("fallback_static").alias("source"))
 
