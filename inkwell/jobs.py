@@ -70,11 +70,13 @@ def stored(layer: str):
 def load_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one typed raw table per landed CSV file and a quarantine table of corrupt
     records (with their raw text); return good, empty and corrupt counts per file."""
-    land = _src(spark, folder).landing
+    s = _src(spark, folder)
+    land, recs = s.landing, s.csv_records
     for table_name in landing.LANDED_CSV_SCHEMAS:
-        store(spark, folder, "raw", table_name, landing.landed_table(land, table_name))
-    store(spark, folder, "raw", "quarantine", landing.quarantine(land))
-    return landing.landed_csv_counts(land)
+        store(spark, folder, "raw", table_name,
+              landing.landed_table(land, table_name, records=recs))
+    store(spark, folder, "raw", "quarantine", landing.quarantine(land, records=recs))
+    return landing.landed_csv_counts(land, records=recs)
 
 
 def _clean(name: str):
@@ -127,7 +129,7 @@ def required_column_nulls(spark: SparkSession, folder: str) -> DataFrame:
 @stored("check")
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    recs = landing.csv_records(s.landing)
+    recs = s.csv_records
     parts = []
     for name in CLEANED_TABLES:
         clean = s.clean(name)

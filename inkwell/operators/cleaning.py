@@ -120,10 +120,13 @@ LANDED_DIMENSIONS = {
 }
 
 
-def clean_landed(landing: DataFrame, name: str) -> DataFrame:
-    """Clean one landed dimension, e.g. ``clean_landed(landing, "clean_accounts")``."""
+def clean_landed(landing: DataFrame, name: str, records: DataFrame | None = None) -> DataFrame:
+    """Clean one landed dimension, e.g. ``clean_landed(landing, "clean_accounts")``.
+
+    ``records`` is the split CSV records of all landed files, when already at hand.
+    """
     file_name, fn = LANDED_DIMENSIONS[name]
-    return fn(landed_table(landing, file_name))
+    return fn(landed_table(landing, file_name, records=records))
 
 
 # ---- tables from the raw Parquet sources ------------------------------------------------

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import cleaning
-from inkwell.sources import payloads
+from inkwell.operators.windows import reliable_checkpoint
+from inkwell.sources import landing, payloads
 from inkwell.sources.tables import read_table
 
 
@@ -37,11 +38,23 @@ class Sources:
                 raw_name, fn = cleaning.RAW_CLEANERS[name]
                 self._cache[name] = fn(self.raw(raw_name))
             elif name in cleaning.LANDED_DIMENSIONS:
-                self._cache[name] = cleaning.clean_landed(self.landing, name)
+                self._cache[name] = cleaning.clean_landed(self.landing, name,
+                                                          records=self.csv_records)
             else:
                 raise KeyError(name)
         return self._cache[name]
 
+    @property
+    def csv_records(self) -> DataFrame:
+        """The records of every landed CSV file, split once and checkpointed.
+
+        The CSV files are small reference tables; checkpointing them in the shared folder
+        means the six dimensions and the quality checks split the files only once.
+        """
+        if "csv_records" not in self._cache:
+            self._cache["csv_records"] = reliable_checkpoint(landing.csv_records(self.landing))
+        return self._cache["csv_records"]
+
     # Short names for the tables most operators read.
     @property
     def orders(self) -> DataFrame:

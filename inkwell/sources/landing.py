@@ -125,9 +125,12 @@ def csv_records(landing: DataFrame) -> DataFrame:
     return body.withColumn("kind", kind)
 
 
-def landed_csv_counts(landing: DataFrame) -> DataFrame:
-    """Per landed CSV file: good, empty and corrupt record counts."""
-    recs = csv_records(landing)
+def landed_csv_counts(landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per landed CSV file: good, empty and corrupt record counts.
+
+    ``records`` is ``csv_records(landing)`` when the caller has already split the files.
+    """
+    recs = records if records is not None else csv_records(landing)
     files = landing.filter(F.lower(F.col("path")).endswith(".csv")).select(
         "path",
         F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"(?i)\.csv$", "").alias(
@@ -164,16 +167,24 @@ def typed_columns(schema: list[tuple[str, str]]) -> list:
 
 
 def landed_table(landing: DataFrame, table_name: str,
-                 schema: list[tuple[str, str]] | None = None) -> DataFrame:
-    """The good records of one landed CSV file (by file name), typed by its declared schema."""
+                 schema: list[tuple[str, str]] | None = None,
+                 records: DataFrame | None = None) -> DataFrame:
+    """The good records of one landed CSV file (by file name), typed by its declared schema.
+
+    With ``records`` (``csv_records`` of all files, split once) the file's records are
+    picked from it; otherwise only that file is split.
+    """
     schema = schema or LANDED_CSV_SCHEMAS[table_name]
-    one = landing.filter(
-        F.element_at(F.split("path", "/"), -1) == F.lit(f"{table_name}.csv"))
-    recs = csv_records(one).filter(F.col("kind") == "good")
+    if records is None:
+        one = landing.filter(
+            F.element_at(F.split("path", "/"), -1) == F.lit(f"{table_name}.csv"))
+        records = csv_records(one)
+    recs = records.filter((F.col("table_name") == table_name) & (F.col("kind") == "good"))
     return recs.select(*typed_columns(schema))
 
 
-def quarantine(landing: DataFrame) -> DataFrame:
+def quarantine(landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Corrupt CSV records with their raw text, for inspection."""
-    return csv_records(landing).filter(F.col("kind") == "corrupt").select(
+    recs = records if records is not None else csv_records(landing)
+    return recs.filter(F.col("kind") == "corrupt").select(
         "path", "table_name", "record_no", "raw")

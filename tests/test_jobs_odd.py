@@ -16,7 +16,7 @@ KEYS = {
     "clean_accounts": "AccountID", "clean_departments": "DepartmentID",
 }
 
-SLOW = {"full_refresh", "promote_curated_tables"}
+SLOW = {"full_refresh", "promote_curated_tables", "store"}
 JOBS = sorted(n for n, f in vars(jobs).items()
               if callable(f) and not n.startswith("_") and n not in SLOW
               and getattr(f, "__module__", "") == "inkwell.jobs"
