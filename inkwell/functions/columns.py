@@ -30,22 +30,21 @@ def clean_text(c: ColumnOrName) -> Column:
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
+# Marks the word starts added by ``title_case``; a private-use character, not in real text.
+_WORD_MARK = "\ue000"
+
+
 def title_case(c: ColumnOrName) -> Column:
     """Upper-case a letter that starts the text or follows a non-letter; lower-case the rest.
 
-    Unlike ``initcap`` (which only looks at spaces) this gives ``Non-Fiction`` and
-    ``E-Book``. It is a higher-order expression over the characters, so it stays JVM-side.
+    Unlike plain ``initcap`` (which only looks at spaces) this gives ``Non-Fiction`` and
+    ``E-Book``: a marked space is put after every non-letter, ``initcap`` starts a word
+    there, and the marked spaces are taken out again. Letters with a distinct title form
+    (such as the digraph ``ǆ``) take that form.
     """
-    chars = F.split(F.lower(col(c)), "")
-
-    def pick(ch: Column, i: Column) -> Column:
-        prev = F.get(chars, i - 1)
-        starts_word = prev.isNull() | ~prev.rlike(r"^\p{L}$")
-        return F.when(starts_word, F.upper(ch)).otherwise(ch)
-
-    return F.when(col(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(chars, pick), "")
-    )
+    low = F.lower(col(c))
+    spaced = F.regexp_replace(low, r"([^\p{L}])", "$1" + _WORD_MARK + " ")
+    return F.regexp_replace(F.initcap(spaced), _WORD_MARK + " ", "")
 
 
 def to_flag(c: ColumnOrName, default: bool = True, true_words: Sequence[str] = TRUE_WORDS,
