@@ -1,0 +1,6 @@
+"""Streaming.
+
+The publisher's pipeline is a batch: landed files are read whole and every table is
+rewritten by overwrite (``inkwell.jobs.full_refresh``). There is no stream source, event
+time, watermark or stateful operator in its work, so this package holds none.
+"""
