@@ -18,6 +18,7 @@ import contextvars
 import datetime as dt
 import functools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,27 +127,40 @@ def required_column_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return quality.required_column_nulls(tables, cleaning.REQUIRED_COLUMNS)
 
 
-@stored("check")
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned table: raw, corrupt, repeated and clean rows, NULL violations of
+    required columns, amount mismatches and the drop rate, written to the check layer.
+    Violations are reported; no table is failed or filtered for them.
+
+    Inside a full refresh the cleaned tables are the ones already written. Alone, they are
+    persisted while the report is written, so each is cleaned once for all the checks,
+    and released afterwards.
+    """
     s = _src(spark, folder)
-    recs = s.csv_records
-    parts = []
-    for name in CLEANED_TABLES:
-        clean = s.clean(name)
-        if name in cleaning.LANDED_DIMENSIONS:
-            file_name = cleaning.LANDED_DIMENSIONS[name][0]
-            mine = recs.filter(F.col("table_name") == file_name)
-            corrupt = mine.agg(F.count_if(F.col("kind") == "corrupt").alias("corrupt_rows"))
-            empty = mine.agg(F.count_if(F.col("kind") == "empty").alias("empty_rows"))
-            parts.append(quality.table_counts(mine, clean, name, corrupt, empty))
-        else:
-            raw_name = cleaning.RAW_CLEANERS[name][0]
-            parts.append(quality.table_counts(s.raw(raw_name), clean, name))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    nulls = required_column_nulls(spark, folder)
-    mism = quality.reconcile_order_amounts(s.orders).agg(
+    cleaned = {n: s.clean(n) for n in CLEANED_TABLES}
+    held = []
+    if _ACTIVE.get() is not s:
+        held = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in cleaned.values()]
+        cleaned = dict(zip(cleaned, held))
+    try:
+        return store(spark, folder, "check", "quality_report",
+                     _quality_report(s, s.csv_records, cleaned))
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def _quality_report(s: Sources, recs: DataFrame, cleaned: dict[str, DataFrame]) -> DataFrame:
+    landed = {name: file_name for name, (file_name, _) in cleaning.LANDED_DIMENSIONS.items()}
+    raws = {name: (recs.filter(F.col("table_name") == landed[name]) if name in landed
+                   else s.raw(cleaning.RAW_CLEANERS[name][0])) for name in CLEANED_TABLES}
+    file_to_table = F.create_map(*[x for n, f in landed.items() for x in (F.lit(f), F.lit(n))])
+    kinds = recs.groupBy(file_to_table[F.col("table_name")].alias("table_name")).agg(
+        F.count_if(F.col("kind") == "corrupt").alias("corrupt_rows"),
+        F.count_if(F.col("kind") == "empty").alias("empty_rows"))
+    counts = quality.table_counts_all(raws, cleaned, kinds)
+    nulls = quality.required_column_nulls(cleaned, cleaning.REQUIRED_COLUMNS)
+    mism = quality.reconcile_order_amounts(cleaned["clean_orders"]).agg(
         F.count_if(F.col("status") == "MISMATCH").alias("mismatches")).select(
         F.lit("clean_orders").alias("table_name"), "mismatches")
     return quality.quality_report(counts, nulls, mism)

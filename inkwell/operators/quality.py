@@ -84,6 +84,39 @@ def table_counts(raw: DataFrame, clean: DataFrame, name: str, corrupt: DataFrame
                       "clean_rows")
 
 
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def table_counts_all(raws: Mapping[str, DataFrame], cleans: Mapping[str, DataFrame],
+                     csv_kinds: DataFrame | None = None) -> DataFrame:
+    """raw_rows, corrupt_rows, empty_rows and clean_rows of many tables in one plan.
+
+    ``raws`` and ``cleans`` map a table name to its raw input (for a landed file, all its
+    records) and its cleaned table; ``csv_kinds`` has (table_name, corrupt_rows,
+    empty_rows) for tables that come from landed files. The counts are stacked aggregates
+    joined on the table name, so every table is counted in the same job.
+    """
+    def counted(tables: Mapping[str, DataFrame], col_name: str) -> DataFrame:
+        return _stack([df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias(col_name))
+                       for n, df in tables.items()])
+
+    out = counted(raws, "raw_rows").join(counted(cleans, "clean_rows"), "table_name", "left")
+    if csv_kinds is not None:
+        out = out.join(csv_kinds, "table_name", "left")
+    else:
+        out = out.withColumns({"corrupt_rows": F.lit(None), "empty_rows": F.lit(None)})
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "table_name", F.col("raw_rows").cast("long"),
+        F.coalesce(F.col("corrupt_rows").cast("long"), zero).alias("corrupt_rows"),
+        F.coalesce(F.col("empty_rows").cast("long"), zero).alias("empty_rows"),
+        F.coalesce(F.col("clean_rows").cast("long"), zero).alias("clean_rows"))
+
+
 def quality_report(counts: DataFrame, nulls: DataFrame, mismatches: DataFrame) -> DataFrame:
     """Per cleaned table: raw, corrupt, repeated, clean rows, NULL violations, mismatches and
     the drop rate. ``mismatches`` has (table_name, mismatches)."""
