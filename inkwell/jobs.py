@@ -474,16 +474,13 @@ def latest_quarter_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_row_filter(spark: SparkSession, folder: str, email: str | None = None) -> DataFrame:
-    """Pay lines of one employee's department; by default the first employee by id."""
+    """Pay lines of one employee's department; by default the employee with the smallest
+    id that has an e-mail address."""
     s = _src(spark, folder)
     if email is None:
-        first = s.employees.filter(F.col("Email").isNotNull()).orderBy("EmployeeID").select(
-            "Email").limit(1)
-        allowed = s.employees.join(first, "Email", "left_semi").select("DepartmentID")
-        staff = s.employees.select("EmployeeID", "DepartmentID").join(allowed, "DepartmentID",
-                                                                      "left_semi")
-        return s.payroll.join(staff, "EmployeeID").select(
-            "PayrollID", "EmployeeID", "DepartmentID", "PayDate", "BaseSalary", "NetPay")
+        first = s.employees.filter(F.col("Email").isNotNull()).agg(
+            F.min_by("Email", "EmployeeID")).scalar()
+        return reports.department_row_filter(s.payroll, s.employees, first)
     return reports.department_row_filter(s.payroll, s.employees, email)
 
 

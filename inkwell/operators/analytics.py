@@ -53,8 +53,9 @@ def product_analytics(books: DataFrame, orders: DataFrame, returns: DataFrame) -
     )
     ranked = dense_rank_by(prof, "revenue", "sales_rank").withColumn(
         "sales_rank", F.col("sales_rank").cast("int"))
-    return ranked.withColumn("tier", bands("sales_rank", [
+    ranked = ranked.withColumn("tier", bands("sales_rank", [
         ("<=", 5, "Top 5"), ("<=", 15, "Top 15"), ("<=", 30, "Mid-tier")], "Long Tail"))
+    return ranked.select(*prof.columns, "sales_rank", "tier")
 
 
 # ---- customers ----------------------------------------------------------------------------

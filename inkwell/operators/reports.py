@@ -174,9 +174,12 @@ def latest_quarter_revenue(orders: DataFrame, books: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
 
 
-def department_row_filter(payroll: DataFrame, employees: DataFrame, email: str) -> DataFrame:
-    """Pay lines of the department(s) of the employee(s) with the given e-mail address."""
-    allowed = employees.filter(F.col("Email") == email.strip().lower()).select(
+def department_row_filter(payroll: DataFrame, employees: DataFrame,
+                          email: str | F.Column) -> DataFrame:
+    """Pay lines of the department(s) of the employee(s) with the given e-mail address
+    (trimmed, any case); a Column may give the address, such as a scalar subquery."""
+    wanted = F.lower(F.trim(email if isinstance(email, F.Column) else F.lit(email)))
+    allowed = employees.filter(F.lower(F.col("Email")) == wanted).select(
         "DepartmentID").distinct()
     staff = employees.select("EmployeeID", "DepartmentID").join(allowed, "DepartmentID",
                                                                 "left_semi")
