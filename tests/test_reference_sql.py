@@ -8,6 +8,12 @@ from inkwell.sql import REFERENCE_SQL_FILES, reference_sql
 
 TABLES = ("book_orders", "requisitions")
 KEYS = {
+    "clean_orders": ("OrderID",),
+    "fulfillment_measures": ("month_start",),
+    "order_channel_measures": ("year",),
+    "customer_measures": ("month_start",),
+    "daily_revenue_anomalies": ("order_date",),
+    "plan_revenue": ("plan_month", "Channel", "scenario"),
     "naive_forecast": ("Channel", "forecast_month"),
     "wma_trend_forecast": ("Channel", "forecast_month"),
     "recruitment_funnel": ("stage_order",),
