@@ -473,6 +473,33 @@ def latest_quarter_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_quarter_revenue(s.orders, s.books)
 
 
+def return_reason_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reports.return_reason_matrix(s.returns, s.orders, s.books)
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reports.top_customers(s.orders, s.customers, s.geography)
+
+
+def inventory_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.inventory_status(_src(spark, folder).inventory)
+
+
+def days_of_supply_by_book(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reports.days_of_supply_by_book(s.inventory, s.books)
+
+
+def staff_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.staff_by_location(_src(spark, folder).employees)
+
+
+def reviews_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reviews_by_rating(_src(spark, folder).reviews)
+
+
 def department_row_filter(spark: SparkSession, folder: str, email: str | None = None) -> DataFrame:
     """Pay lines of one employee's department; by default the employee with the smallest
     id that has an e-mail address."""

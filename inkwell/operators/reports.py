@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkwell.functions import month_start, round_half_up, year_quarter
-from inkwell.operators.measures import COGS, ledger_with_accounts
+from inkwell.functions import month_start, round_half_up, safe_div, year_quarter
+from inkwell.operators.measures import COGS, HOME_COUNTRY, ledger_with_accounts
 from inkwell.operators.views import full_name
 
 
@@ -195,3 +195,120 @@ def region_row_filter(orders: DataFrame, customers: DataFrame,
         F.lower(F.trim("Region")).isin(*wanted) if wanted else F.lit(False))
     j = orders.join(cust, "CustomerID")
     return j.select("OrderID", "CustomerID", "Region", "OrderDate", "TotalAmount")
+
+
+def return_reason_matrix(returns: DataFrame, orders: DataFrame, books: DataFrame) -> DataFrame:
+    """Returned units, refunds and return rate by book and return reason, with a subtotal
+    row per book and a grand total (a rollup).
+
+    The rate is returned units over the units sold of the book (of all books on the total
+    row); sold units are aggregated per book before they are joined, so no fact row meets
+    another.
+    """
+    rolled = returns.rollup("BookID", "Reason").agg(
+        F.sum("Quantity").alias("return_units"), F.sum("RefundAmount").alias("refunds"),
+        F.grouping_id().alias("_gid"))
+    level = F.when(F.col("_gid") == 0, "reason").when(F.col("_gid") == 1, "book").otherwise(
+        "total")
+    sold = orders.groupBy("BookID").agg(F.sum("Quantity").alias("_sold"))
+    # A NULL BookID on a detail or book row is a book of its own; the total row takes all.
+    per_book = rolled.filter(F.col("_gid") != 3).join(
+        sold, rolled["BookID"].eqNullSafe(sold["BookID"]), "left").drop(sold["BookID"])
+    total = rolled.filter(F.col("_gid") == 3).withColumn("_sold", orders.agg(
+        F.sum("Quantity")).scalar())
+    out = per_book.unionByName(total).join(books.select("BookID", "Title"), "BookID", "left")
+    return out.select(
+        level.alias("level"), "BookID", "Title", "Reason", "return_units", "refunds",
+        safe_div(F.col("return_units"), F.col("_sold")).alias("return_rate"))
+
+
+def top_customers(orders: DataFrame, customers: DataFrame, geography: DataFrame,
+                  k: int = 10, home: str = HOME_COUNTRY) -> DataFrame:
+    """The ``k`` customers with the highest order revenue overall (scope ``all``) and among
+    customers whose place is outside ``home`` (scope ``international``), with rank.
+
+    Revenue, distinct orders and the unweighted mean discount are aggregated per customer
+    first; each list is a distributed top-k (``orderBy().limit()``) over those rows, ties
+    broken by CustomerID.
+    """
+    per_customer = orders.filter(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
+        F.sum("TotalAmount").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.avg("Discount").alias("avg_discount"))
+    place = customers.select("CustomerID", "CustomerName", "CustomerType", "Region",
+                             "GeoID").join(
+        geography.select("GeoID", F.col("Country").alias("place_country")), "GeoID", "left")
+    j = per_customer.join(place.drop("GeoID"), "CustomerID", "left")
+    order = [F.col("revenue").desc(), F.col("CustomerID").asc()]
+    intl = F.col("place_country").isNotNull() & (F.col("place_country") != home)
+    top_all = j.orderBy(*order).limit(k).withColumn("scope", F.lit("all"))
+    top_intl = j.filter(intl).orderBy(*order).limit(k).withColumn("scope", F.lit("international"))
+    w = Window.partitionBy("scope").orderBy(*order)  # at most k rows per scope
+    ranked = top_all.unionByName(top_intl).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select("scope", "rank", "CustomerID", "CustomerName", "CustomerType", "Region",
+                         F.col("place_country").alias("Country"), "orders", "revenue",
+                         "avg_discount")
+
+
+def latest_snapshot(inventory: DataFrame) -> DataFrame:
+    """Stock rows of each warehouse's latest snapshot date.
+
+    The latest dates are one row per warehouse; the join is left to the planner, which
+    broadcasts that side only when its measured size is under the broadcast threshold.
+    """
+    dated = inventory.filter(F.col("SnapshotDate").isNotNull())
+    latest = dated.groupBy("WarehouseID").agg(F.max("SnapshotDate").alias("SnapshotDate"))
+    return dated.join(latest, ["WarehouseID", "SnapshotDate"], "left_semi")
+
+
+def inventory_status(inventory: DataFrame) -> DataFrame:
+    """Books, units on hand, available units and value by warehouse and stock status on
+    each warehouse's latest snapshot, with each status's share of the warehouse's value."""
+    cur = latest_snapshot(inventory)
+    by_status = cur.groupBy("WarehouseID", "SnapshotDate", "Status").agg(
+        F.count_distinct("BookID").alias("books"), F.sum("QuantityOnHand").alias("units_on_hand"),
+        F.sum("QuantityAvailable").alias("units_available"),
+        F.sum("TotalInventoryValue").alias("inventory_value"))
+    w = Window.partitionBy("WarehouseID")  # a handful of statuses per warehouse
+    return by_status.select(
+        "WarehouseID", F.col("SnapshotDate").alias("latest_date"), "Status", "books",
+        "units_on_hand", "units_available", "inventory_value",
+        safe_div(F.col("inventory_value"), F.sum("inventory_value").over(w)).alias("value_share"))
+
+
+# Days-of-supply bands of the stock page: under 30 days is red, under 60 yellow, else green.
+SUPPLY_BANDS = ((30, "Red"), (60, "Yellow"))
+
+
+def days_of_supply_by_book(inventory: DataFrame, books: DataFrame) -> DataFrame:
+    """Mean days of supply per book over the warehouses' latest snapshots, with its band."""
+    per_book = latest_snapshot(inventory).groupBy("BookID").agg(
+        F.avg("DaysOfSupply").alias("avg_days_of_supply"),
+        F.sum("QuantityOnHand").alias("units_on_hand"))
+    d = F.col("avg_days_of_supply")
+    band = F.when(d.isNull(), F.lit(None).cast("string"))
+    for limit, name in SUPPLY_BANDS:
+        band = band.when(d < limit, name)
+    band = band.otherwise("Green")
+    j = per_book.join(books.select("BookID", "Title"), "BookID", "left")
+    return j.select("BookID", "Title", "avg_days_of_supply", "units_on_hand",
+                    band.alias("supply_band"))
+
+
+def staff_by_location(employees: DataFrame) -> DataFrame:
+    """Active headcount by location and employment type, with each location's total."""
+    active = employees.filter(F.col("IsActive"))
+    per = active.groupBy("Location", "EmploymentType").agg(F.count(F.lit(1)).alias("headcount"))
+    w = Window.partitionBy("Location")  # a few employment types per location
+    return per.select("Location", "EmploymentType", "headcount",
+                      F.sum("headcount").over(w).alias("location_headcount"))
+
+
+def reviews_by_rating(reviews: DataFrame) -> DataFrame:
+    """Review counts and mean overall score by performance rating and review year, with
+    the rating's share of the year's reviews."""
+    per = reviews.groupBy(F.year("ReviewDate").alias("review_year"), "PerformanceRating").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("OverallScore").alias("avg_score"),
+        F.count_distinct("EmployeeID").alias("employees"))
+    w = Window.partitionBy("review_year")  # a few ratings per year
+    return per.select("review_year", "PerformanceRating", "reviews", "avg_score", "employees",
+                      safe_div(F.col("reviews"), F.sum("reviews").over(w)).alias("share"))
