@@ -483,6 +483,16 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers(s.orders, s.customers, s.geography)
 
 
+def customer_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reports.customer_type_revenue(s.orders, s.customers)
+
+
+def continent_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return reports.continent_revenue(s.orders, s.customers, s.geography)
+
+
 def inventory_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inventory_status(_src(spark, folder).inventory)
 

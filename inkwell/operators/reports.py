@@ -249,6 +249,54 @@ def top_customers(orders: DataFrame, customers: DataFrame, geography: DataFrame,
                          "avg_discount")
 
 
+def _orders_per_customer_order(orders: DataFrame, *keys: F.Column) -> DataFrame:
+    """Order revenue per customer, order and ``keys``: one row per order, so a customer
+    with many lines is one small row per order when it meets the customer table."""
+    return orders.filter(F.col("CustomerID").isNotNull()).groupBy(
+        "CustomerID", "OrderID", *keys).agg(F.sum("TotalAmount").alias("_revenue"))
+
+
+def customer_type_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order revenue, distinct orders and distinct ordering customers by customer type and
+    order month: the customer page's stacked bar and order-volume trend.
+
+    Lines without a date or customer are left out; a customer missing from the customer
+    table, or without a type, counts under ``Unknown``.
+    """
+    per_order = _orders_per_customer_order(
+        orders.filter(F.col("OrderDate").isNotNull()),
+        month_start("OrderDate").alias("month_start"))
+    typed = per_order.join(customers.select("CustomerID", "CustomerType"), "CustomerID", "left")
+    ctype = F.coalesce(F.col("CustomerType"), F.lit("Unknown")).alias("CustomerType")
+    return typed.groupBy(ctype, "month_start").agg(
+        F.sum("_revenue").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.count_distinct("CustomerID").alias("customers"))
+
+
+def continent_revenue(orders: DataFrame, customers: DataFrame,
+                      geography: DataFrame) -> DataFrame:
+    """Order revenue, distinct orders and distinct ordering customers per continent,
+    country and customer type of the customer's place, with the revenue of the continent
+    and type across its countries and the row's share of it.
+
+    A customer without a known place counts under continent and country ``Unknown``; a
+    customer without a type under type ``Unknown``.
+    """
+    per_order = _orders_per_customer_order(orders)
+    place = customers.select("CustomerID", "CustomerType", "GeoID").join(
+        geography.select("GeoID", "Continent", "Country"), "GeoID", "left").drop("GeoID")
+    j = per_order.join(place, "CustomerID", "left")
+    unknown = F.lit("Unknown")
+    keys = [F.coalesce(F.col(c), unknown).alias(c)
+            for c in ("Continent", "Country", "CustomerType")]
+    by_country = j.groupBy(*keys).agg(
+        F.sum("_revenue").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.count_distinct("CustomerID").alias("customers"))
+    w = Window.partitionBy("Continent", "CustomerType")  # one row per country in the frame
+    return by_country.withColumn("continent_type_revenue", F.sum("revenue").over(w)).withColumn(
+        "share_of_continent_type", safe_div(F.col("revenue"), F.col("continent_type_revenue")))
+
+
 def latest_snapshot(inventory: DataFrame) -> DataFrame:
     """Stock rows of each warehouse's latest snapshot date.
 

@@ -110,3 +110,88 @@ def test_reviews_by_rating(spark):
     assert rows[(2025, "Meets Expectations")].avg_score is None
     assert rows[(2024, None)].share == pytest.approx(1.0)
     assert rows[(None, "Outstanding")].reviews == 1
+
+
+def _brute_grouped(lines, key_of):
+    """Revenue, distinct orders and distinct customers per key, by plain Python."""
+    out = {}
+    for ln in lines:
+        key = key_of(ln)
+        if key is None:
+            continue
+        rev, orders, custs = out.get(key, (0.0, set(), set()))
+        if ln["OrderID"] is not None:
+            orders = orders | {ln["OrderID"]}
+        out[key] = (rev + ln["TotalAmount"], orders, custs | {ln["CustomerID"]})
+    return {k: (v[0], len(v[1]), len(v[2])) for k, v in out.items()}
+
+
+ORDER_LINES = [  # repeated order ids, a NULL customer, a NULL date, a NULL order id
+    ("O1", D(2024, 1, 5), "C1", 10.0), ("O1", D(2024, 1, 5), "C1", 5.0),
+    ("O2", D(2024, 1, 9), "C2", 7.0), ("O3", D(2024, 2, 1), "C1", 3.0),
+    ("O4", D(2024, 2, 3), "C3", 4.0), ("O5", None, "C2", 100.0),
+    ("O6", D(2024, 2, 3), None, 50.0), (None, D(2024, 2, 4), "C4", 2.0),
+    ("O7", D(2024, 1, 30), "C9", 1.5)]
+CUSTOMERS = [("C1", "Retail", "G1"), ("C2", "Library", "G2"), ("C3", "Retail", "G3"),
+             ("C4", None, None)]
+GEO = {"G1": ("North America", "United States"), "G2": ("North America", "Canada"),
+       "G3": ("Europe", "France")}
+
+
+def _order_frames(spark):
+    orders = spark.createDataFrame(
+        ORDER_LINES, "OrderID string, OrderDate date, CustomerID string, TotalAmount double")
+    customers = spark.createDataFrame(CUSTOMERS,
+                                      "CustomerID string, CustomerType string, GeoID string")
+    geography = spark.createDataFrame([(g, c, n) for g, (c, n) in GEO.items()],
+                                      "GeoID string, Continent string, Country string")
+    return orders, customers, geography
+
+
+def _lines():
+    return [dict(zip(("OrderID", "OrderDate", "CustomerID", "TotalAmount"), r))
+            for r in ORDER_LINES]
+
+
+def test_customer_type_revenue_matches_brute_force(spark):
+    orders, customers, _ = _order_frames(spark)
+    ctype = {c: t for c, t, _ in CUSTOMERS}
+
+    def key(ln):
+        if ln["OrderDate"] is None or ln["CustomerID"] is None:
+            return None
+        return ctype.get(ln["CustomerID"]) or "Unknown", ln["OrderDate"].replace(day=1)
+
+    want = _brute_grouped(_lines(), key)
+    got = {(r.CustomerType, r.month_start): (r.revenue, r.orders, r.customers)
+           for r in reports.customer_type_revenue(orders, customers).collect()}
+    assert got == want
+    assert got[("Retail", D(2024, 1, 1))] == (15.0, 1, 1)
+    assert got[("Unknown", D(2024, 1, 1))] == (1.5, 1, 1)  # customer not in the table
+
+
+def test_continent_revenue_matches_brute_force(spark):
+    orders, customers, geography = _order_frames(spark)
+    place = {c: (GEO.get(g, ("Unknown", "Unknown")), t or "Unknown") for c, t, g in CUSTOMERS}
+
+    def key(ln):
+        if ln["CustomerID"] is None:
+            return None
+        (cont, country), ctype = place.get(ln["CustomerID"], (("Unknown", "Unknown"), "Unknown"))
+        return cont, country, ctype
+
+    want = _brute_grouped(_lines(), key)
+    rows = reports.continent_revenue(orders, customers, geography).collect()
+    got = {(r.Continent, r.Country, r.CustomerType): (r.revenue, r.orders, r.customers)
+           for r in rows}
+    assert got == want
+    by = {(r.Continent, r.Country, r.CustomerType): r for r in rows}
+    na_retail = by[("North America", "United States", "Retail")]
+    assert na_retail.revenue == pytest.approx(18.0)
+    assert na_retail.continent_type_revenue == pytest.approx(18.0)
+    assert na_retail.share_of_continent_type == pytest.approx(1.0)
+    totals = {}
+    for (cont, _, ctype), (rev, _, _) in want.items():
+        totals[(cont, ctype)] = totals.get((cont, ctype), 0.0) + rev
+    for k, r in by.items():
+        assert r.continent_type_revenue == pytest.approx(totals[(k[0], k[2])])
