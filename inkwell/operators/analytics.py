@@ -201,11 +201,20 @@ def monthly_sales_summary(orders: DataFrame) -> DataFrame:
         pct("delivered", "_lines").alias("delivered_rate"),
         pct("cancelled", "_lines").alias("cancel_rate"),
         date_key("month_start").alias("date_key"),
-        F.when(prev > 0, round_half_up(100.0 * (F.col("revenue") - prev) / prev, 2)).alias(
-            "revenue_growth_pct"),
+        F.when(prev > 0, _decimal_growth_pct(F.col("revenue"), prev)).alias("revenue_growth_pct"),
     )
 
 
+def _decimal_growth_pct(value: F.Column, prev: F.Column) -> F.Column:
+    """round(100 * (value - prev) / prev, 2), half up, worked in decimals from the shortest
+    decimal form of each sum, so a growth of exactly x.xx5 rounds up rather than falling
+    either side of it with the binary error of the division."""
+    # decimal(24,8) operands leave the quotient nine decimal places (decimal(38,9)), so
+    # rounding it to six places first cannot carry a value such as x.xx4999997 over x.xx5.
+    v, p = value.cast("decimal(24,8)"), prev.cast("decimal(24,8)")
+    return F.round((v - p) * F.lit(100).cast("decimal(3,0)") / p, 2).cast("double")
+
+
 def inventory_trend(inventory: DataFrame) -> DataFrame:
     """Per snapshot: change from the previous snapshot of the book and warehouse, and bands."""
     w = Window.partitionBy("BookID", "WarehouseID").orderBy(

@@ -22,6 +22,9 @@ REFERENCE_SQL_FILES = {
     "wma_trend_forecast": "plans/wma_trend_channel_forecast.sql",
     "recruitment_funnel": "operators/recruitment_funnel.sql",
     "salary_ranges": "operators/salary_ranges.sql",
+    "monthly_sales_summary": "operators/monthly_sales_summary.sql",
+    "monthly_channel_trends": "operators/monthly_channel_trends.sql",
+    "top5_book_trend": "operators/top5_book_trend.sql",
 }
 
 # Shared statements that others embed as ``{name}``.

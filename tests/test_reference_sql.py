@@ -18,6 +18,9 @@ KEYS = {
     "wma_trend_forecast": ("Channel", "forecast_month"),
     "recruitment_funnel": ("stage_order",),
     "salary_ranges": ("JobTitle",),
+    "monthly_sales_summary": ("month_start", "Channel", "BookID"),
+    "monthly_channel_trends": ("month_start", "Channel"),
+    "top5_book_trend": ("BookID", "month_start"),
 }
 
 
