@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from inkwell.llm.rules import repeated_words
 from inkwell.llm.sampling import bounded_sample
+from inkwell.llm.staging import staged
 from inkwell.llm.words import add_columns, slices, utf8, word_hashes
 
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\v\f", "\n", ".,;:'\"()-?",
@@ -104,8 +105,8 @@ def with_site_quality(docs: DataFrame, classifier: TextClassifier | None, host:
 
     docs = docs.drop("site_quality", "quality_score", "quality_kept")
     judged = add_columns(docs, text, "evidence double", judge)
-    places = (judged.filter("evidence > 0").groupBy(F.col(host).alias("host"), F.col(path).alias("path"))
-              .agg(F.count("*").alias("n"), F.sum("evidence").alias("good")))
+    places = staged(judged.filter("evidence > 0").groupBy(F.col(host).alias("host"), F.col(path).alias("path"))
+                    .agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "places")
     hosts = places.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     base, host_weight = _prior(hosts, F.col("host_good"), F.col("host_n"))
     _, path_weight = _prior(places, F.col("good"), F.col("n"))
