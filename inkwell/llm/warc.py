@@ -161,9 +161,15 @@ def read_records(found: DataFrame, folder: str, small: int = 1_000_000) -> DataF
     found = staged(found, "found")
     places = found.groupBy("path").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     files = found.sparkSession.read.format("binaryFile").load(folder).select("path", "content")
-    cut = F.expr("transform(places, p -> substring(content, int(p.offset) + 1, int(p.length)))")
+
+    def cut(batches):
+        for batch in batches:
+            for content, own in zip(batch.column("content"), batch.column("places").to_pylist()):
+                data = memoryview(content.as_buffer())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bytes(data[p["offset"]:p["offset"] + p["length"]]) for p in own], pa.binary())], ["record"])
     records = (files.join(F.broadcast(places) if found.count() <= small else places, "path")
-               .select(F.explode(cut).alias("record")))
+               .select("content", "places").mapInArrow(cut, "record binary"))
     text = F.col("record").cast("string")
     records = records.withColumn("header", F.substring_index(text, END, 1)) \
                      .withColumn("http", F.substring_index(F.substring_index(text, END, 2), END, -1))
