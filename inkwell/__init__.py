@@ -11,7 +11,6 @@ Sub-packages:
   sources    - readers for the raw Parquet tables and the landed CSV / JSON files
   operators  - cleaning, enrichment, analytics, windows, measures and report tables
   plans      - forecasting, scenario planning and the whole batch refresh
-  streaming  - incremental ingest of newly landed files
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans"]

@@ -6,7 +6,7 @@ These bind the operators to the publisher's table names and the default paramete
 for other parameters.
 
 Jobs that produce a table of the batch (cleaned tables, lookups, curated analytics, plans)
-write it by overwrite under ``output_dir`` (layer/table) and return the table as read back
+write it as the newest version of ``layer/table`` under ``output_dir`` and return the table as read back
 from storage, which also cuts the lineage: a lost executor recomputes from the written
 files, not from the raw input. ``full_refresh`` runs every stage in order; while it runs,
 later stages read the cleaned tables that earlier stages wrote.
@@ -17,6 +17,8 @@ from __future__ import annotations
 import contextvars
 import datetime as dt
 import functools
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,11 @@ from inkwell.operators import (
 from inkwell.plans import forecast, planning
 from inkwell.sources import landing, payloads
 from inkwell.sources.catalog import Sources
-from inkwell.sources.tables import output_dir, table_path, write_table
+from inkwell.sources.tables import current_version, output_dir, table_path, write_table
 
 AS_OF = dt.date(2026, 6, 30)
+# The day that ages, tenures and recency are measured on; a full refresh may set another.
+_as_of: contextvars.ContextVar[dt.date] = contextvars.ContextVar("inkwell_as_of", default=AS_OF)
 
 # The sources of a running full refresh, so its stages share the tables already written.
 _ACTIVE: contextvars.ContextVar[Sources | None] = contextvars.ContextVar("inkwell_sources",
@@ -45,9 +49,13 @@ def _src(spark: SparkSession, folder: str) -> Sources:
 
 
 def store(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as ``<output_dir>/<layer>/<name>`` by overwrite and read it back."""
-    base = f"{output_dir(spark, folder)}/{layer}"
-    path = write_table(df, base, name)
+    """Write ``df`` as a new version of the table ``<output_dir>/<layer>/<name>`` and read it back.
+
+    The newest complete version is the table. Earlier ones stay, so a result that was handed
+    out before can still be read, also while two jobs write the same table.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = write_table(df, f"{output_dir(spark, folder)}/{layer}/{name}", version)
     stored = spark.read.parquet(path)
     active = _ACTIVE.get()
     if active is not None and active.folder == folder and name in cleaning.REQUIRED_COLUMNS:
@@ -68,16 +76,23 @@ def stored(layer: str):
 
 # ---- raw load and cleaning ------------------------------------------------------------------
 
+def _landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Write one typed raw table per landed CSV file, and the quarantine table."""
+    s = _src(spark, folder)
+    land, recs = s.landing, s.csv_records
+    made = {name: store(spark, folder, "raw", name, landing.landed_table(land, name, records=recs))
+            for name in landing.LANDED_CSV_SCHEMAS}
+    made["quarantine"] = store(spark, folder, "raw", "quarantine",
+                               landing.quarantine(land, records=recs))
+    return made
+
+
 def load_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one typed raw table per landed CSV file and a quarantine table of corrupt
     records (with their raw text); return good, empty and corrupt counts per file."""
+    _landed_tables(spark, folder)
     s = _src(spark, folder)
-    land, recs = s.landing, s.csv_records
-    for table_name in landing.LANDED_CSV_SCHEMAS:
-        store(spark, folder, "raw", table_name,
-              landing.landed_table(land, table_name, records=recs))
-    store(spark, folder, "raw", "quarantine", landing.quarantine(land, records=recs))
-    return landing.landed_csv_counts(land, records=recs)
+    return landing.landed_csv_counts(s.landing, records=s.csv_records)
 
 
 def _clean(name: str):
@@ -169,7 +184,7 @@ def _quality_report(s: Sources, recs: DataFrame, cleaned: dict[str, DataFrame])
 def orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return quality.orphan_checks(s.orders, s.books, s.customers,
-                                 enrich.date_dimension(spark, s.holidays, as_of=AS_OF))
+                                 enrich.date_dimension(spark, s.holidays, as_of=_as_of.get()))
 
 
 # ---- web payloads and enrichment ----------------------------------------------------------
@@ -228,7 +243,7 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 @stored("curated")
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.date_dimension(spark, _src(spark, folder).holidays, as_of=AS_OF)
+    return enrich.date_dimension(spark, _src(spark, folder).holidays, as_of=_as_of.get())
 
 
 # ---- curated analytics --------------------------------------------------------------------
@@ -242,7 +257,7 @@ def product_analytics(spark: SparkSession, folder: str) -> DataFrame:
 @stored("curated")
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return analytics.customer_lifetime(s.customers, s.orders, s.returns, AS_OF)
+    return analytics.customer_lifetime(s.customers, s.orders, s.returns, _as_of.get())
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +267,7 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 @stored("curated")
 def employee_analytics(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return analytics.employee_analytics(s.employees, s.payroll, AS_OF)
+    return analytics.employee_analytics(s.employees, s.payroll, _as_of.get())
 
 
 @stored("curated")
@@ -274,7 +289,7 @@ def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
 @stored("curated")
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    life = analytics.customer_lifetime(s.customers, s.orders, s.returns, AS_OF)
+    life = analytics.customer_lifetime(s.customers, s.orders, s.returns, _as_of.get())
     return analytics.sales_fact(s.orders, s.books, s.customers, life)
 
 
@@ -402,7 +417,7 @@ def return_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def workforce_measures(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return measures.workforce_measures(s.employees, s.ledger, s.accounts, AS_OF)
+    return measures.workforce_measures(s.employees, s.ledger, s.accounts, _as_of.get())
 
 
 def payroll_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +475,7 @@ def salary_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_requisitions(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return reports.open_requisitions(s.recruitment, s.departments, AS_OF)
+    return reports.open_requisitions(s.recruitment, s.departments, _as_of.get())
 
 
 def revenue_by_quarter_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -762,6 +777,65 @@ def promote_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
         rows, "table_name string, source_table string, action string, rows bigint")
 
 
+# Tables that the reports need, by their names there, and the job that makes each.
+REPORT_TABLES = {
+    ("dim", "DimDate"): "date_dimension", ("dim", "DimAccounts"): "clean_accounts",
+    ("dim", "DimCostCenters"): "clean_cost_centers", ("dim", "DimBooks"): "clean_books",
+    ("dim", "DimAuthors"): "clean_authors", ("dim", "DimGeography"): "clean_geography",
+    ("dim", "DimCustomers"): "clean_customers", ("dim", "DimEmployees"): "clean_employees",
+    ("dim", "DimDepartments"): "clean_departments", ("dim", "DimWarehouses"): "clean_warehouses",
+    ("fact", "FactFinancialTransactions"): "clean_ledger", ("fact", "FactBudget"): "clean_budget",
+    ("fact", "FactOrders"): "clean_orders", ("fact", "FactInventory"): "clean_inventory",
+    ("fact", "FactReturns"): "clean_returns", ("fact", "FactPayroll"): "clean_payroll",
+    ("fact", "FactPerformanceReviews"): "clean_reviews",
+    ("fact", "FactRecruitment"): "clean_recruitment",
+    ("analytics", "ForecastSalesRevenue"): "forecast_sales",
+    ("analytics", "ForecastGenreDemand"): "forecast_genre_demand",
+    ("analytics", "ForecastFinancial"): "forecast_financial",
+    ("analytics", "ForecastInventoryDemand"): "forecast_stock_cover",
+    ("analytics", "ForecastWorkforce"): "forecast_workforce",
+}
+
+
+def _declared_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns of a job's table, from its plan over empty inputs."""
+    if name.startswith("clean_"):
+        return _empty_like(spark, name).columns
+    from inkwell.sources.tables import empty_raw_table
+
+    class _Empty(Sources):
+        def raw(self, raw_name: str) -> DataFrame:
+            return empty_raw_table(spark, raw_name)
+
+    token = _ACTIVE.set(_Empty(spark, ""))
+    try:
+        return globals()[name].__wrapped__(spark, "").columns
+    finally:
+        _ACTIVE.reset(token)
+
+
+def stored_table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Health and schema of every table the reports need, as now stored; stores the result."""
+    tables = {}
+    for key, name in REPORT_TABLES.items():
+        layer = globals()[name].layer
+        path = current_version(spark, f"{output_dir(spark, folder)}/{layer}/{name}")
+        tables[key] = (spark.read.parquet(path) if path else None, _declared_columns(spark, name))
+    return store(spark, folder, "check", "table_health", quality.table_health(spark, tables))
+
+
+def table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables that the reports need, as far as their inputs exist, and check each."""
+    token = _ACTIVE.set(Sources(spark, folder))
+    try:
+        for name in REPORT_TABLES.values():
+            if not _missing(spark, folder, _NEEDS.get(name) or _inputs(name)):
+                globals()[name](spark, folder)
+    finally:
+        _ACTIVE.reset(token)
+    return stored_table_health(spark, folder)
+
+
 def _stages():
     """(stage, table, job) in run order; every job writes its own table."""
     clean = [("clean", n, globals()[n]) for n in CLEANED_TABLES]
@@ -782,12 +856,13 @@ def _stages():
             + [("check", "quality_report", quality_report),
                ("check", "forecast_validation", forecast_validation),
                ("check", "orphan_checks", orphan_checks),
-               ("check", "required_column_nulls", required_column_nulls)])
+               ("check", "required_column_nulls", required_column_nulls),
+               ("check", "table_health", stored_table_health)])
 
 
 # Raw tables each stage's jobs need beyond the cleaned tables' own inputs.
 _NEEDS = {
-    "load_landing_csv": ("landing_files",),
+    "load_landing_csv": ("landing_files",), "table_health": ("landing_files",),
     "convert_ledger_currency": ("ledger_entries", "landing_files"),
     "convert_order_currency": ("book_orders", "trade_customers", "landing_files"),
     "date_dimension": ("landing_files",),
@@ -822,17 +897,18 @@ _NEEDS = {
 }
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole batch from landed files to curated, forecast and plan tables.
+def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Run the whole batch from landed files to curated, forecast and plan tables, with ages,
+    tenures and recency measured on ``as_of``.
 
     Stages run in order (raw, clean, enrich, curated, forecast, plan, check); every table
-    is written by overwrite, so a rerun, or a restart after a stop, gives the same tables
-    without duplicated rows. Later stages read the cleaned tables written earlier in the
+    gets a new version that replaces the last, so a rerun, or a restart after a stop, gives the
+    same tables without duplicated rows. Later stages read the cleaned tables written earlier in the
     run. A job whose raw inputs are absent is skipped and reported as such. Returns one row
     per table: stage, table name, row count and status.
     """
     sources = Sources(spark, folder)
-    token = _ACTIVE.set(sources)
+    token, day = _ACTIVE.set(sources), _as_of.set(as_of)
     rows = []
     try:
         for stage, name, job in _stages():
@@ -840,6 +916,10 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
             if _missing(spark, folder, needs):
                 rows.append((stage, name, None, "skipped"))
                 continue
+            if name == "load_landing_csv":
+                rows += [(stage, table, df.count(), "written")
+                         for table, df in _landed_tables(spark, folder).items()]
+                continue
             if stage == "check" and name in ("orphan_checks", "required_column_nulls"):
                 df = store(spark, folder, "check", name, job(spark, folder))
             else:
@@ -847,5 +927,6 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((stage, name, df.count(), "written"))
     finally:
         _ACTIVE.reset(token)
+        _as_of.reset(day)
     return spark.createDataFrame(
         rows, "stage string, table_name string, rows bigint, status string")

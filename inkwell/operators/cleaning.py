@@ -94,7 +94,7 @@ def clean_geography(raw: DataFrame) -> DataFrame:
         null_outside("Longitude", -180.0, 180.0).alias("Longitude"),
         _s("TimeZone"), F.upper(clean_text("Currency")).alias("Currency"),
         F.col("Population").cast("long").alias("Population"),
-        to_flag("IsCapital", default=False, false_words=()).alias("IsCapital"),
+        to_flag("IsCapital", default=False, true_words=("TRUE", "YES", "1"), false_words=()).alias("IsCapital"),
     )
     return dedupe_keep_smallest(df, ["GeoID"])
 

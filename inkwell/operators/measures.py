@@ -19,11 +19,13 @@ COGS = "cost of goods sold"
 HOME_COUNTRY = "United States"
 
 
-def ledger_with_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Postings with lower-case account type and category; unknown accounts drop out."""
+def ledger_with_accounts(ledger: DataFrame, accounts: DataFrame,
+                         how: str = "inner") -> DataFrame:
+    """Postings with lower-case account type and category; unknown accounts drop out, or have
+    neither with ``how="left"``."""
     acc = accounts.select("AccountID", F.lower("AccountType").alias("_type"),
                           F.lower("AccountCategory").alias("_cat"))
-    return ledger.join(acc, "AccountID")
+    return ledger.join(acc, "AccountID", how)
 
 
 def _sum_if(cond, value="Amount"):
@@ -31,9 +33,11 @@ def _sum_if(cond, value="Amount"):
 
 
 def finance_measures(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Revenue, cost and profit measures per fiscal year."""
-    lg = ledger_with_accounts(ledger, accounts)
-    t, c, a = F.col("_type"), F.col("_cat"), F.col("AccountID")
+    """Revenue, cost and profit measures per fiscal year with postings; postings to unknown
+    accounts count in none of them."""
+    lg = ledger_with_accounts(ledger, accounts, "left")
+    t, c = F.col("_type"), F.col("_cat")
+    a = F.when(t.isNotNull(), F.col("AccountID"))
     agg = lg.groupBy("FiscalYear").agg(
         _sum_if(t == "revenue").alias("total_revenue"),
         _sum_if(a == 1001).alias("book_sales"),
@@ -208,17 +212,20 @@ def inventory_measures(inventory: DataFrame, ledger: DataFrame, accounts: DataFr
 
 
 def return_measures(returns: DataFrame, orders: DataFrame) -> DataFrame:
-    """Returned units, refunds, return rate and damage rate per book."""
+    """Returned units, refunds, return rate and damage rate per book. Rows without a book form
+    one row, and a book without damaged returns has a damage rate of 0."""
     r = returns.groupBy("BookID").agg(
         F.sum("Quantity").alias("total_returns"), F.sum("RefundAmount").alias("total_refunds"),
         _sum_if(lower_eq("Condition", "Damaged"), "Quantity").alias("damaged_returns"))
     s = orders.groupBy("BookID").agg(F.sum("Quantity").alias("sold_units"))
-    j = r.join(s, "BookID", "full")
-    return j.select(
+    j = r.unionByName(s, allowMissingColumns=True).groupBy("BookID").agg(
+        *[F.max(c).alias(c) for c in ("total_returns", "total_refunds", "damaged_returns",
+                                      "sold_units")])
+    damaged = F.when(F.col("total_returns").isNotNull(),
+                     F.coalesce("damaged_returns", F.lit(0).cast("long")))
+    return j.withColumn("damaged_returns", damaged).select(
         "BookID", "total_returns", "total_refunds", "sold_units",
-        safe_div("total_returns", "sold_units").alias("return_rate"),
-        F.when(F.col("total_returns").isNotNull(), F.coalesce(
-            "damaged_returns", F.lit(0).cast("long"))).alias("damaged_returns"),
+        safe_div("total_returns", "sold_units").alias("return_rate"), "damaged_returns",
         safe_div("damaged_returns", "total_returns").alias("damage_rate"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions import round_half_up
@@ -67,23 +67,6 @@ def orphan_checks(orders: DataFrame, books: DataFrame, customers: DataFrame,
             .unionByName(dates))
 
 
-def table_counts(raw: DataFrame, clean: DataFrame, name: str, corrupt: DataFrame | None = None,
-                 empty: DataFrame | None = None) -> DataFrame:
-    """raw_rows, corrupt_rows, empty records and clean_rows of one cleaned table.
-
-    ``corrupt`` and ``empty`` are one-row counts for landed CSV files. Each count is a
-    scalar subquery, so the result is one row without joining the counts.
-    """
-    zero = F.lit(0).cast("long")
-    out = raw.agg(F.count(F.lit(1)).alias("raw_rows")).withColumns({
-        "clean_rows": clean.agg(F.count(F.lit(1))).scalar(),
-        "corrupt_rows": corrupt.scalar() if corrupt is not None else zero,
-        "empty_rows": empty.scalar() if empty is not None else zero,
-    })
-    return out.select(F.lit(name).alias("table_name"), "raw_rows", "corrupt_rows", "empty_rows",
-                      "clean_rows")
-
-
 def _stack(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -133,3 +116,26 @@ def quality_report(counts: DataFrame, nulls: DataFrame, mismatches: DataFrame) -
         F.coalesce("mismatches", F.lit(0)).cast("long").alias("mismatches"),
         round_half_up(100.0 * (raw - clean) / F.greatest(raw, F.lit(1)), 2).alias(
             "drop_rate_pct"))
+
+
+def table_health(spark: SparkSession, tables: Mapping[tuple[str, str], tuple[DataFrame | None, list[str]]],
+                 ) -> DataFrame:
+    """Presence, row count and missing columns of each required table.
+
+    ``tables`` maps (schema, table) to the stored table, or None where it is absent, and the
+    columns that it must have. All present tables are counted in one job.
+    """
+    parts = []
+    for (schema, name), (df, declared) in tables.items():
+        have = None if df is None else {c.lower() for c in df.columns}
+        absent = None if df is None else sorted(c for c in declared if c.lower() not in have)
+        status = "MISSING" if df is None else "PARTIAL" if absent else "OK"
+        rows = (df.agg(F.count(F.lit(1)).alias("rows")) if df is not None else
+                spark.range(1).select(F.lit(None).cast("long").alias("rows")))
+        parts.append(rows.select(
+            F.lit(schema).alias("schema_name"), F.lit(name).alias("table_name"),
+            F.when(F.col("rows").isNull(), "MISSING").when(F.col("rows") == 0, "EMPTY")
+            .otherwise("OK").alias("health"), "rows", F.lit(status).alias("schema_status"),
+            F.lit(None if absent is None else ", ".join(absent)).cast("string")
+            .alias("missing_columns")))
+    return _stack(parts)

@@ -88,7 +88,8 @@ def salary_distribution(payroll: DataFrame, employees: DataFrame,
                         departments: DataFrame) -> DataFrame:
     """Minimum, quartiles (linear interpolation) and maximum of base salary per department."""
     dept = employees.select("EmployeeID", "DepartmentID").join(
-        departments.select("DepartmentID", "DepartmentName"), "DepartmentID")
+        departments.filter(F.col("DepartmentName").isNotNull()).select(
+            "DepartmentID", "DepartmentName"), "DepartmentID")
     j = payroll.select("EmployeeID", "BaseSalary").join(dept, "EmployeeID")
     return j.groupBy("DepartmentName").agg(
         F.count(F.lit(1)).alias("pay_lines"), F.min("BaseSalary").alias("min_salary"),
@@ -123,13 +124,17 @@ def org_breakdown(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Each employee under department and manager, with both headcounts."""
     j = employees.join(departments.select("DepartmentID", "DepartmentName"), "DepartmentID",
                        "left")
-    # Window partitions group NULL keys together, as the headcounts require.
-    one = F.count(F.lit(1))
-    return j.select("DepartmentName", "ManagerID", "EmployeeID",
-                    full_name().alias("employee_name"),
-                    one.over(Window.partitionBy("DepartmentName")).alias("department_headcount"),
-                    one.over(Window.partitionBy("DepartmentName", "ManagerID"))
-                    .alias("manager_headcount"))
+    # Counts are aggregated and joined back, so no task holds a whole department. NULL keys
+    # count as one department or manager.
+    teams = j.groupBy(F.col("DepartmentName").alias("_d"), F.col("ManagerID").alias("_m")).agg(
+        F.count(F.lit(1)).alias("manager_headcount"))
+    names = teams.groupBy(F.col("_d").alias("_name")).agg(
+        F.sum("manager_headcount").alias("department_headcount"))
+    heads = teams.join(names, F.col("_d").eqNullSafe(F.col("_name")))
+    return j.join(heads, F.col("DepartmentName").eqNullSafe(F.col("_d"))
+                  & F.col("ManagerID").eqNullSafe(F.col("_m"))).select(
+        "DepartmentName", "ManagerID", "EmployeeID", full_name().alias("employee_name"),
+        "department_headcount", "manager_headcount")
 
 
 def salary_ranges(recruitment: DataFrame) -> DataFrame:

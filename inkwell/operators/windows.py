@@ -9,6 +9,7 @@ from a small aggregate (one row per partition, or per group and partition).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,10 +125,15 @@ def running_by_group(df: DataFrame, group: Sequence[str], order: Sequence[Column
         "_lseq": F.row_number().over(Window.partitionBy(*group, "_pid").orderBy(*order)),
         **{f"_loc_{out}": F.sum(src).over(local) for out, src in sums.items()},
     })
-    joined = with_local.join(offsets, [*group, "_pid"], "left") if group else with_local.join(
-        offsets, ["_pid"], "left")
-    adds = {out: F.coalesce(F.col(f"_off_{out}"), F.lit(0.0)) + F.col(f"_loc_{out}")
-            for out in sums}
+    # Rows without a group key form a group of their own, so keys are compared null-safely.
+    keys = [*group, "_pid"]
+    offsets = offsets.select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                             "_off_cnt", *[f"_off_{out}" for out in sums])
+    same = functools.reduce(lambda a, b: a & b,
+                            [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    joined = with_local.join(offsets, same, "left").drop(*[f"_of_{k}" for k in keys])
+    adds = {out: F.coalesce(F.col(f"_off_{out}") + F.col(f"_loc_{out}"), F.col(f"_loc_{out}"),
+                            F.col(f"_off_{out}")) for out in sums}
     if seq_name:
         adds[seq_name] = (F.col("_off_cnt") + F.col("_lseq")).cast("int")
     out = joined.withColumns(adds)

@@ -65,7 +65,7 @@ def _fit_schema(series: DataFrame, keys: Sequence[str]) -> T.StructType:
 
 
 def _grouped_fit(keys: Sequence[str], value: str, method: str, horizon: int, min_points: int,
-                 period: int, with_mape: bool):
+                 period: int, with_mape: bool, holdout: int = 3):
     keys = list(keys)
     fit = models.METHODS[method]
 
@@ -81,7 +81,7 @@ def _grouped_fit(keys: Sequence[str], value: str, method: str, horizon: int, min
             fc = fit(y, horizon, period=period)
         except models.FitError:
             return pd.DataFrame(columns=cols)
-        mape = models.backtest_mape(y, period=period) if with_mape else None
+        mape = models.backtest_mape(y, holdout, period) if with_mape else None
         out = pd.DataFrame({
             "_origin": [pdf["_origin"].iloc[0]] * horizon,
             "months_ahead": np.arange(1, horizon + 1, dtype="int32"),
@@ -99,7 +99,8 @@ def _grouped_fit(keys: Sequence[str], value: str, method: str, horizon: int, min
 
 def fit_series(series: DataFrame, keys: Sequence[str], value: str, method: str = "auto",
                horizon: int = HORIZON, min_points: int = MIN_POINTS, period: int = models.SEASON,
-               table_origin: bool = True, with_mape: bool = True) -> DataFrame:
+               table_origin: bool = True, with_mape: bool = True,
+               holdout: int = 3) -> DataFrame:
     """Fit one model per series and forecast ``horizon`` months.
 
     ``series`` has the key columns, ``month`` and the ``value`` column. Series with fewer
@@ -112,7 +113,7 @@ def fit_series(series: DataFrame, keys: Sequence[str], value: str, method: str =
     """
     s = series.select(*keys, "month", value).filter(F.col(value).isNotNull())
     s = _with_origin(s, keys, table_origin)
-    fn = _grouped_fit(keys, value, method, horizon, min_points, period, with_mape)
+    fn = _grouped_fit(keys, value, method, horizon, min_points, period, with_mape, holdout)
     out = s.groupBy(*keys).applyInPandas(fn, _fit_schema(s, keys))
     return out.select(
         *keys, F.add_months("_origin", F.col("months_ahead")).alias("forecast_month"),
@@ -279,8 +280,9 @@ def warehouse_stock(inventory: DataFrame, stock: str = "all") -> DataFrame:
 
 
 def forecast_stock_cover(orders: DataFrame, inventory: DataFrame, horizon: int = HORIZON,
-                         stock: str = "all", risk_months: float = 3.0) -> DataFrame:
+                         stock: str = "latest", risk_months: float = 3.0) -> DataFrame:
     """Unit demand per warehouse with cumulative forecast demand and months of stock cover.
+    Stock is that of each book's latest snapshot (``latest``), or of all snapshots (``all``).
 
     cumulative_demand is the running sum of forecast units (2 decimals); cover is stock
     divided by the mean monthly demand up to that step (1 decimal; divisor 1 without
@@ -350,7 +352,8 @@ def model_forecast(series: DataFrame, keys: Sequence[str], value: str, method: s
 def backtest(series: DataFrame, keys: Sequence[str], value: str, holdout: int = 3) -> DataFrame:
     """Per series: the model ``auto`` picks on the full history and the mean absolute
     percentage error of a refit without the last ``holdout`` months."""
-    fits = fit_series(series, keys, value, horizon=1, min_points=1, table_origin=False)
+    fits = fit_series(series, keys, value, horizon=1, min_points=1, table_origin=False,
+                      holdout=holdout)
     return fits.select(*keys, "history_points", "model", F.col("mape").alias("mape_pct"))
 
 

@@ -116,9 +116,17 @@ def output_dir(spark: SparkSession, source_folder: str) -> str:
     return f"{shared_work_dir(spark)}/inkwell-tables/{tag}"
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's tables."""
-    return os.path.join(shared_work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version in a stored table's folder, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = [s.getPath() for s in fs.listStatus(path)]
+    done = [str(p.toString()) for p in found
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return max(done, default=None)
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
