@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import (
-    analytics, basket, cleaning, enrich, measures, quality, reports, views,
+    analytics, audit, basket, breakdown, cleaning, enrich, measures, quality, reports, views,
 )
 from inkwell.plans import forecast, planning
 from inkwell.sources import landing, payloads
@@ -82,6 +82,9 @@ def _landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     land, recs = s.landing, s.csv_records
     made = {name: store(spark, folder, "raw", name, landing.landed_table(land, name, records=recs))
             for name in landing.LANDED_CSV_SCHEMAS}
+    for name, schema in landing.undeclared_schemas(recs).items():
+        made[name] = store(spark, folder, "raw", name,
+                           landing.landed_table(land, name, schema, records=recs))
     made["quarantine"] = store(spark, folder, "raw", "quarantine",
                                landing.quarantine(land, records=recs))
     return made
@@ -181,6 +184,13 @@ def _quality_report(s: Sources, recs: DataFrame, cleaned: dict[str, DataFrame])
     return quality.quality_report(counts, nulls, mism)
 
 
+def audited_rows(spark: SparkSession, folder: str, ingested_at: dt.datetime | None = None) -> DataFrame:
+    """The source, load time and content hash of every row of every cleaned table."""
+    s = _src(spark, folder)
+    return audit.audited_rows({n: (s.clean(n), s.source_of(n)) for n in CLEANED_TABLES},
+                              ingested_at or dt.datetime.now(dt.timezone.utc))
+
+
 def orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return quality.orphan_checks(s.orders, s.books, s.customers,
@@ -434,6 +444,25 @@ def recruitment_measures(spark: SparkSession, folder: str) -> DataFrame:
     return measures.recruitment_measures(s.recruitment, s.ledger)
 
 
+def measure_breakdown(spark: SparkSession, folder: str, by: tuple[str, ...] = ("Genre", "Region"),
+                      filters: dict[str, list] | None = None) -> DataFrame:
+    """Sales and return measures by any attributes under any filters; by default those of 2025
+    by genre and region."""
+    s = _src(spark, folder)
+    return breakdown.measure_breakdown(s.orders, s.returns, s.books, s.customers, by,
+                                       {"year": [2025]} if filters is None else filters)
+
+
+def author_royalties(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return breakdown.author_royalties(s.authors, s.books, s.orders, s.returns, s.ledger, s.accounts)
+
+
+def book_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return breakdown.book_profitability(s.books, s.authors, s.orders, s.returns, s.ledger, s.accounts)
+
+
 # ---- report tables ------------------------------------------------------------------------
 
 def top_books(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,11 +50,14 @@ def orphan_checks(orders: DataFrame, books: DataFrame, customers: DataFrame,
     calendar. A NULL key is an orphan."""
     def orphans(key: str, parent: DataFrame, name: str) -> DataFrame:
         known = parent.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        flagged = orders.select(F.col(key).alias("_k")).join(
-            known.withColumn("_hit", F.lit(True)), "_k", "left")
-        return flagged.agg(F.count(F.lit(1)).alias("child_rows"),
-                           F.count_if(F.col("_hit").isNull()).alias("orphan_count")).select(
-            F.lit(name).alias("check_name"), "child_rows", "orphan_count")
+        # Lines are counted per key first, so a key with very many lines is one row in the join.
+        lines = orders.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_lines"))
+        flagged = lines.join(known.withColumn("_hit", F.lit(True)), "_k", "left")
+        zero = F.lit(0).cast("long")
+        return flagged.agg(
+            F.coalesce(F.sum("_lines"), zero).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_lines"))), zero).alias(
+                "orphan_count")).select(F.lit(name).alias("check_name"), "child_rows", "orphan_count")
 
     keys = orders.select(F.col("OrderDateKey").alias("_k")).distinct()
     cal = calendar.select(F.col("date_key").alias("_k"), F.lit(True).alias("_hit"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from inkwell.functions import month_start, round_half_up, safe_div, year_quarter
 from inkwell.operators.measures import COGS, HOME_COUNTRY, ledger_with_accounts
 from inkwell.operators.views import full_name
+from inkwell.operators.windows import running_by_group
 
 
 def book_revenue(orders: DataFrame) -> DataFrame:
@@ -91,11 +92,26 @@ def salary_distribution(payroll: DataFrame, employees: DataFrame,
         departments.filter(F.col("DepartmentName").isNotNull()).select(
             "DepartmentID", "DepartmentName"), "DepartmentID")
     j = payroll.select("EmployeeID", "BaseSalary").join(dept, "EmployeeID")
-    return j.groupBy("DepartmentName").agg(
-        F.count(F.lit(1)).alias("pay_lines"), F.min("BaseSalary").alias("min_salary"),
-        F.percentile("BaseSalary", 0.25).alias("q1"),
-        F.percentile("BaseSalary", 0.5).alias("median"),
-        F.percentile("BaseSalary", 0.75).alias("q3"), F.max("BaseSalary").alias("max_salary"))
+    # Lines are counted per salary, and the counts summed up in order of salary over all tasks: a
+    # quartile is the first salary whose running count reaches its position.
+    counts = j.groupBy("DepartmentName", "BaseSalary").agg(F.count(F.lit(1)).alias("_lines")).withColumn(
+        "_paid", F.when(F.col("BaseSalary").isNotNull(), F.col("_lines")))
+    upto = running_by_group(counts, ["DepartmentName"], [F.col("BaseSalary")], {"_upto": "_paid"}, "_place")
+    sizes = upto.groupBy("DepartmentName").agg(
+        F.sum("_lines").alias("pay_lines"), F.sum("_paid").alias("_size"),
+        F.min("BaseSalary").alias("min_salary"), F.max("BaseSalary").alias("max_salary"))
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+    def at(place: F.Column) -> F.Column:
+        return F.min(F.when(F.col("_upto") > place, F.col("BaseSalary")))
+    found = upto.join(sizes.select("DepartmentName", "_size"), "DepartmentName").groupBy("DepartmentName").agg(
+        *[f((F.col("_size") - 1) * q).alias(f"{name}{end}") for name, q in quartiles.items()
+          for end, f in (("_low", lambda p: at(F.floor(p))), ("_high", lambda p: at(F.ceil(p))))])
+    both = sizes.join(found, "DepartmentName")
+    part = {name: F.pmod((F.col("_size") - 1) * q, F.lit(1.0)) for name, q in quartiles.items()}
+    return both.select("DepartmentName", "pay_lines", "min_salary", *[
+        (F.col(f"{name}_low") * (1 - part[name]) + F.col(f"{name}_high") * part[name]).alias(name)
+        for name in quartiles], "max_salary")
 
 
 def _stage(order: int, stage: str, count, prev) -> F.Column:

@@ -7,12 +7,13 @@ columns and pushes filters down to the Parquet scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkwell.operators import cleaning
 from inkwell.operators.windows import reliable_checkpoint
 from inkwell.sources import landing, payloads
-from inkwell.sources.tables import read_table
+from inkwell.sources.tables import read_table, table_exists
 
 
 class Sources:
@@ -38,12 +39,26 @@ class Sources:
                 raw_name, fn = cleaning.RAW_CLEANERS[name]
                 self._cache[name] = fn(self.raw(raw_name))
             elif name in cleaning.LANDED_DIMENSIONS:
-                self._cache[name] = cleaning.clean_landed(self.landing, name,
-                                                          records=self.csv_records)
+                table, fn = cleaning.LANDED_DIMENSIONS[name]
+                self._cache[name] = fn(self.raw(table)) if self.is_stored(table) else (
+                    cleaning.clean_landed(self.landing, name, records=self.csv_records))
             else:
                 raise KeyError(name)
         return self._cache[name]
 
+    def is_stored(self, table: str) -> bool:
+        """Whether the folder has ``table`` itself; else it is read from its landed CSV file."""
+        return bool(self.folder) and table_exists(self.spark, self.folder, table)
+
+    def source_of(self, name: str) -> str | Column:
+        """Where a cleaned table's rows were read: a table's name or a landed file's path."""
+        if name in cleaning.RAW_CLEANERS:
+            return cleaning.RAW_CLEANERS[name][0]
+        table = cleaning.LANDED_DIMENSIONS[name][0]
+        if self.is_stored(table):
+            return table
+        return self.csv_records.filter(F.col("table_name") == table).agg(F.min("path")).scalar()
+
     @property
     def csv_records(self) -> DataFrame:
         """The records of every landed CSV file, split once and checkpointed.

@@ -183,6 +183,17 @@ def landed_table(landing: DataFrame, table_name: str,
     return recs.select(*typed_columns(schema))
 
 
+def undeclared_schemas(records: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """The text columns of each landed CSV file without a declared schema, by its header. One
+    row per kind of file reaches the driver."""
+    found: dict[str, dict[str, tuple[str, str]]] = {}
+    headers = records.filter(~F.col("table_name").isin(*LANDED_CSV_SCHEMAS)).select("table_name", "header")
+    for name, header in sorted(map(tuple, headers.distinct().collect())):
+        for column in filter(None, map(str.strip, header)):
+            found.setdefault(name, {}).setdefault(column.lower(), (column, "string"))
+    return {name: list(columns.values()) for name, columns in found.items()}
+
+
 def quarantine(landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Corrupt CSV records with their raw text, for inspection."""
     recs = records if records is not None else csv_records(landing)
