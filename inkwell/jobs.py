@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import (
-    analytics, audit, basket, breakdown, cleaning, enrich, measures, quality, reports, views,
+    analytics, audit, basket, breakdown, cleaning, enrich, incremental, measures, quality, reports, views,
 )
 from inkwell.plans import forecast, planning
 from inkwell.sources import landing, payloads
@@ -335,6 +335,13 @@ def growth_projection(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.growth_projection(monthly_channel_trends(spark, folder))
 
 
+def incremental_order_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the order rows that arrived since the last call; monthly channel sales of all so far."""
+    held = f"{output_dir(spark, folder)}/incremental/orders"
+    incremental.refresh_orders(spark, table_path(folder, "book_orders"), held)
+    return incremental.current_sales(spark, held)
+
+
 # ---- views --------------------------------------------------------------------------------
 
 def book_sales_performance(spark: SparkSession, folder: str) -> DataFrame:

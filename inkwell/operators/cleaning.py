@@ -161,7 +161,8 @@ def clean_employees(raw: DataFrame) -> DataFrame:
     return dedupe_keep_smallest(df, ["EmployeeID"])
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame) -> DataFrame:
+    """Each order row cleaned on its own, repeats included; also for a stream of rows."""
     disc = percent_to_fraction("Discount")
     df = raw.select(
         _s("OrderID"), _d("OrderDate"), _s("CustomerID"), _s("BookID"),
@@ -170,12 +171,15 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         floor_zero("TotalAmount").alias("TotalAmount"), _t("OrderStatus"), _d("ShipDate"),
         _d("DeliveryDate"), _s("WarehouseID"), _s("SalesRepID"), _t("Channel"),
     )
-    df = df.withColumns({
+    return df.withColumns({
         "FulfillmentDays": F.datediff("ShipDate", "OrderDate"),
         "DeliveryDays": F.datediff("DeliveryDate", "ShipDate"),
         "OrderDateKey": date_key("OrderDate"),
     })
-    return dedupe_keep_smallest(df, ["OrderID"])
+
+
+def clean_orders(raw: DataFrame) -> DataFrame:
+    return dedupe_keep_smallest(clean_order_lines(raw), ["OrderID"])
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:

@@ -37,6 +37,20 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     return path.getFileSystem(conf).exists(path)
 
 
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files, whether ``path`` is a folder of files or one file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place)
+    if status.isDirectory():
+        return reader.parquet(path)
+    # Streams read folders only: take the one file by its name from the folder around it.
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "true").parquet(folder)
+
+
 # Declared schemas of the raw Parquet tables, used to create empty tables of the right
 # shape when a source is absent.
 RAW_SCHEMAS: dict[str, str] = {
