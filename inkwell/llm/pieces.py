@@ -16,14 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from inkwell.llm.staging import staged
 
 MARK = "▁"
+SIGNS = r"!-@\[-`{-~"
 UNITS = f"[\\n\\t\\r]|{MARK}+[^{MARK}\\n\\t\\r]*|[^{MARK}\\n\\t\\r]+"
+UNITS_WITHOUT_SIGNS = f"[\\n\\t\\r]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t\\r{SIGNS}]+|{MARK}+"
+LONGEST_IN_BITS = 62
 GROUP_BYTES = 32 << 20
 
 
 def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     """A model's table ``piece, id, score``, and what coding needs beside it: whether pieces are
     ``merged`` (byte-pair models) or scored (unigram models), the ids of single bytes, the id for
-    unknown characters and the bytes of each id."""
+    unknown characters, the bytes of each id, and the pattern of ``units`` that texts are cut into. Where no
+    piece joins ASCII digits or signs to other characters, words are cut between them too."""
     from sentencepiece import sentencepiece_model_pb2 as format
     model = format.ModelProto()
     with open(path, "rb") as file:
@@ -33,8 +37,10 @@ def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     single = {int(p.piece[1:-1], 16): k for k, p in enumerate(model.pieces) if p.type == normal.BYTE}
     spelled = [bytes([int(p.piece[1:-1], 16)]) if p.type == normal.BYTE else
                p.piece.encode() if p.type in (normal.NORMAL, normal.USER_DEFINED) else b"" for p in model.pieces]
+    mixed = re.compile(f"[{SIGNS}][^{SIGNS}{MARK}]|[^{SIGNS}{MARK}][{SIGNS}]")
     return (spark.createDataFrame(rows, "piece string, id int, score double"),
-            {"merged": model.trainer_spec.model_type == format.TrainerSpec.BPE, "unknown": model.trainer_spec.unk_id,
+            {"units": UNITS if any(mixed.search(piece) for piece, _, _ in rows) else UNITS_WITHOUT_SIGNS,
+             "merged": model.trainer_spec.model_type == format.TrainerSpec.BPE, "unknown": model.trainer_spec.unk_id,
              "bytes": [single[b] for b in range(256)] if single else None, "spelled": spelled})
 
 
@@ -71,6 +77,18 @@ def merged_ends(edges: Column, length: Column) -> Column:
     return F.when(F.col("word").contains(MARK * 2), F.aggregate(single, single, best)).otherwise(once)
 
 
+def merged_bits(edges: Column, length: Column) -> Column:
+    """The merges of :func:`merged_ends` on a number whose bits are the places where pieces meet, for words
+    of at most ``LONGEST_IN_BITS`` characters without runs of blanks."""
+    return F.aggregate(edges, F.bitwise_not(_shifted(-1, length + 1)), lambda bits, e: F.when(
+        (F.bit_count(bits.bitwiseAND(e["inner"])) == 1) & (bits.bitwiseAND(e["outer"]) == e["outer"]),
+        bits.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(bits))
+
+
+def _shifted(value: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(value).cast("long"), places)
+
+
 def viterbi_ends(edges: Column, length: Column) -> Column:
     """The path of edges with the highest total score. ``edges`` are sorted by end; the fold keeps, for
     each place in the word, the best score that reaches it and where its last edge starts."""
@@ -107,11 +125,24 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
     edges = (spans.join(F.broadcast(pieces), F.col("part") == F.col("piece"), "left")
              .filter("id is not null or end = start + 1")
              .withColumn("score", F.coalesce("score", F.lit(lowest - 10.0))))
-    order = [(-F.col("score")).alias("rank"), "start", "end"] if model["merged"] else ["end", "start"]
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*order, "score", "id"))).alias("edges"))
-    ends = (_once(F.filter("edges", lambda e: e["end"] > e["start"] + 1), lambda edges: merged_ends(edges, length)) if model["merged"]
-            else viterbi_ends(F.col("edges"), length))
-    chosen = _once(ends, lambda ends: F.filter("edges", lambda e: F.get(ends, e["start"]) == e["end"]))
+    if model["merged"]:
+        edges = (edges.withColumn("outer", _shifted(1, F.col("start")).bitwiseOR(_shifted(1, F.col("end"))))
+                 .withColumn("inner", _shifted(-1, F.col("start") + 1).bitwiseAND(F.bitwise_not(_shifted(-1, F.col("end"))))))
+        fields = [(-F.col("score")).alias("rank"), "start", "end", "id", "outer", "inner"]
+    else:
+        fields = ["end", "start", "score", "id"]
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edges"))
+
+    def on_path(ends: Column) -> Column:
+        return _once(ends, lambda ends: F.filter("edges", lambda e: F.get(ends, e["start"]) == e["end"]))
+    if model["merged"]:
+        longer = F.filter("edges", lambda e: e["end"] > e["start"] + 1)
+        chosen = F.when((length <= LONGEST_IN_BITS) & ~F.col("word").contains(MARK * 2), _once(
+            merged_bits(F.col("edges"), length), lambda bits: F.filter(
+                "edges", lambda e: bits.bitwiseAND(e["outer"].bitwiseOR(e["inner"])) == e["outer"]))
+        ).otherwise(on_path(_once(longer, lambda edges: merged_ends(edges, length))))
+    else:
+        chosen = on_path(viterbi_ends(F.col("edges"), length))
     by_place = F.array_sort(F.transform(chosen, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     ids = F.transform(by_place, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(
         _spelled(F.substring(F.col("word"), e["start"] + 1, F.lit(1)), model)))
@@ -132,7 +163,7 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     """``doc_id, ids``: the pieces of every text, as the model's own library gives them.
 
     Blanks become marks and one mark is put before the text. Texts are cut where no piece can span: before
-    runs of marks and around line ends. Documents are dealt in groups of about 32 MB of text. The distinct
+    runs of marks, around line ends and, if the vocabulary allows it, around signs. Documents are dealt in groups of about 32 MB of text. The distinct
     words of each group fetch their ids from the table of all distinct words, and a task joins both to
     whole documents. A null text has null ``ids``, an empty one has none. Only models that leave characters
     as they are and add the first mark are meant.
@@ -143,11 +174,11 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     docs = docs.withColumn("group", group)
     marked = F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK)))
     used = (docs.filter("text != ''").select("group", F.explode(F.array_distinct(
-        F.regexp_extract_all(marked, F.lit(UNITS), F.lit(0)))).alias("word")).distinct())
+        F.regexp_extract_all(marked, F.lit(model["units"]), F.lit(0)))).alias("word")).distinct())
     used = staged(used, "words")
     known = staged(encoded_words(used.select("word").distinct(), pieces, model), "encoded")
     kind = docs.schema[doc_id].dataType.simpleString()
-    units = re.compile(UNITS)
+    units = re.compile(model["units"])
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
         ids = right.column("ids").combine_chunks()
