@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from inkwell.llm.staging import staged
 
 MARK = "▁"
-SIGNS = r"!-@\[-`{-~"
-UNITS = f"[\\n\\t\\r]|{MARK}+[^{MARK}\\n\\t\\r]*|[^{MARK}\\n\\t\\r]+"
-UNITS_WITHOUT_SIGNS = f"[\\n\\t\\r]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t\\r{SIGNS}]+|{MARK}+"
+SIGNS = r"\r!-@\[-`{-~\u00a0-\u00bf\u2000-\u206f"
+UNITS = f"[\\n\\t]|{MARK}+[^{MARK}\\n\\t]*|[^{MARK}\\n\\t]+"
+UNITS_WITHOUT_SIGNS = f"[\\n\\t]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t{SIGNS}]+|{MARK}+"
 LONGEST_IN_BITS = 62
 GROUP_BYTES = 32 << 20
 
@@ -27,7 +27,7 @@ def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     """A model's table ``piece, id, score``, and what coding needs beside it: whether pieces are
     ``merged`` (byte-pair models) or scored (unigram models), the ids of single bytes, the id for
     unknown characters, the bytes of each id, and the pattern of ``units`` that texts are cut into. Where no
-    piece joins ASCII digits or signs to other characters, words are cut between them too."""
+    piece joins digits or signs to letters, words are cut between them too."""
     from sentencepiece import sentencepiece_model_pb2 as format
     model = format.ModelProto()
     with open(path, "rb") as file:
@@ -163,10 +163,10 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     """``doc_id, ids``: the pieces of every text, as the model's own library gives them.
 
     Blanks become marks and one mark is put before the text. Texts are cut where no piece can span: before
-    runs of marks, around line ends and, if the vocabulary allows it, around signs. Documents are dealt in groups of about 32 MB of text. The distinct
-    words of each group fetch their ids from the table of all distinct words, and a task joins both to
-    whole documents. A null text has null ``ids``, an empty one has none. Only models that leave characters
-    as they are and add the first mark are meant.
+    runs of marks, around line feeds and tabs and, if the vocabulary allows it, around signs. Documents are
+    dealt in groups of about 32 MB of text. The distinct words of each group fetch their ids from the table of
+    all distinct words, and a task joins both to whole documents. A null text has null ``ids``, an empty one
+    has none. Only models that leave characters as they are and add the first mark are meant.
     """
     docs = docs.select(F.col(doc_id), F.col(text).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

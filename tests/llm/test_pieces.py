@@ -15,7 +15,8 @@ def test_same_ids_as_the_library_and_back(spark, docs, corpus):
     path = f"{FOLDER}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces, model = read_pieces(spark, path)
-    odd = [(1, "  two  blanks\n   and        a run "), (2, "日本語 😀 naïve\tx"), (4, "▁mark"), (5, "ababababab" * 9), (7, " " * 41 + "x")]
+    odd = [(1, "  two  blanks\n   and        a run "), (2, "日本語 😀 naïve\tx"), (4, "▁mark"), (5, "ababababab" * 9), (7, " " * 41 + "x"),
+           (8, "f();\r\n}\r\n\tsaid “so”, (12.5%)!!! n°7 l·l x² «a», \r"), (11, "=" * 70 + "word" * 20 + "-" * 61 + "é" * 63)]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     got = decode_pieces(encode_pieces(rows, pieces, model), model).collect()
     given = dict(corpus) | dict(odd)
