@@ -21,6 +21,7 @@ UNITS = f"[\\n\\t]|{MARK}+[^{MARK}\\n\\t]*|[^{MARK}\\n\\t]+"
 UNITS_WITHOUT_SIGNS = f"[\\n\\t]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t{SIGNS}]+|{MARK}+"
 LONGEST_IN_BITS = 62
 GROUP_BYTES = 32 << 20
+WORDS_A_TASK = 20_000
 
 
 def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -165,7 +166,8 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     Blanks become marks and one mark is put before the text. Texts are cut where no piece can span: before
     runs of marks, around line feeds and tabs and, if the vocabulary allows it, around signs. Documents are
     dealt in groups of about 32 MB of text. The distinct words of each group fetch their ids from the table of
-    all distinct words, and a task joins both to whole documents. A null text has null ``ids``, an empty one
+    all distinct words, and a task joins both to whole documents. Lattices take far more room than their words,
+    so tasks are sized by the number of words. A null text has null ``ids``, an empty one
     has none. Only models that leave characters as they are and add the first mark are meant.
     """
     docs = docs.select(F.col(doc_id), F.col(text).alias("text"))
@@ -176,7 +178,9 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     used = (docs.filter("text != ''").select("group", F.explode(F.array_distinct(
         F.regexp_extract_all(marked, F.lit(model["units"]), F.lit(0)))).alias("word")).distinct())
     used = staged(used, "words")
-    known = staged(encoded_words(used.select("word").distinct(), pieces, model), "encoded")
+    tasks = max(1, ceil(used.agg(F.approx_count_distinct("word")).first()[0] / WORDS_A_TASK))
+    words = used.select("word").repartition(tasks, "word").distinct()
+    known = staged(encoded_words(words, pieces, model), "encoded")
     kind = docs.schema[doc_id].dataType.simpleString()
     units = re.compile(model["units"])
 
