@@ -29,9 +29,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near copies, the one with the smallest id.
+
+    Rows are compared one by one, whatever their ids: of rows that repeat an id and its text one
+    stays, and rows that share an id but no text are judged apart. Rows with a null id are
+    nobody's copy and all stay.
+    """
+    known = F.col("doc_id").isNotNull()
+    rows = staged(docs.withColumn("row", F.when(known, F.monotonically_increasing_id())), "rows")
+    found = near_duplicates(rows, "row").join(rows.filter(known).select("row", "doc_id"), "row")
+    first = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint", "row")).alias("first"))
+             .select("first.row"))
+    return rows.join(first, "row", "left_semi").unionByName(rows.filter(~known)).select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,14 @@ def test_stages_keep_columns_and_shrink(spark, data_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == sizes[4]
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 1024").count() == 0
+
+
+def test_one_of_each_keeps_null_ids_and_one_of_repeated_rows(spark):
+    text = {name: " ".join(f"{name}{k}" for k in range(40)) for name in "abcd"}
+    rows = [(None, text["a"]), (None, text["a"]), (None, None), (4, text["a"]), (4, text["a"]), (6, text["a"].upper()),
+            (3, text["b"]), (5, text["b"]), (5, text["c"]), (5, text["d"]), (7, text["d"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    want = [*rows[:4], (3, text["b"]), (5, text["c"]), (5, text["d"])]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
