@@ -24,8 +24,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised with enough certainty."""
-    return with_language(docs, fit_language_model(docs)).filter("lang_accepted").select(docs.columns)
+    """Documents whose language is recognised with enough certainty.
+
+    If no document has a language to learn from, all texts with a letter stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return with_language(docs, model).filter("lang_accepted").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

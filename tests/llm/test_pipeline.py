@@ -31,3 +31,11 @@ def test_one_of_each_keeps_null_ids_and_one_of_repeated_rows(spark):
     assert got.columns == docs.columns
     want = [*rows[:4], (3, text["b"]), (5, text["c"]), (5, text["d"])]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_texts_stay_where_no_language_is_given(spark):
+    rows = [(1, "plain words", None), (2, "日本語", None), (3, "12 + 30 = 42", None), (4, "", None), (5, None, None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.known_languages(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(r.text for r in got.collect()) == ["plain words", "é", "日本語"]
