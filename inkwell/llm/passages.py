@@ -17,8 +17,8 @@ class Runs:
     """The windows of ``length`` words of some texts, gathered in runs.
 
     Each window is named by the smallest hash among its shorter windows of half the length. A
-    run is a sequence of neighbouring windows with the same name; the hash of its first and
-    last window and their distance stands for all words that it covers.
+    run is a sequence of neighbouring windows with the same name; the sum of its windows' hashes,
+    each mixed with the window's place in the run, stands for all words that it covers.
     """
 
     def __init__(self, texts: list[bytes | None], length: int):
@@ -39,11 +39,11 @@ class Runs:
         new = np.ones(len(self.at), bool)
         new[1:] = (name[1:] != name[:-1]) | (self.text[1:] != self.text[:-1])
         self.first = np.flatnonzero(new)
-        last = np.append(self.first[1:], len(self.at))[:len(self.first)] - 1
         self.run = np.cumsum(new) - 1
         self.name = name[self.first]
         hashed = self.windows[self.at]
-        self.whole = combine(combine(hashed[self.first], hashed[last]), (last - self.first).astype(np.uint64))
+        place = np.arange(len(hashed)) - self.first[self.run]
+        self.whole = np.add.reduceat(combine(hashed, place.astype(np.uint64)), self.first)
         self.hashed = hashed
 
 

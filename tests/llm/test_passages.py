@@ -33,6 +33,15 @@ def test_matches_search_through_all_windows(docs, corpus, length):
     assert sum(gone for _, gone, _ in want.values()) > 500
 
 
+def test_one_odd_word_in_a_long_repetition_stays(spark):
+    many, some = "w " * 100, "w " * 40
+    corpus = [(k, f"{many}x{k} {many}") for k in range(150)] + [(200 + k, f"{some}x{k} {some}") for k in range(150)]
+    want = expected(corpus, 50)
+    got = without_repeated_passages(spark.createDataFrame(corpus, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: gone for i, (_, gone, _) in want.items()}
+    assert all(f"x{r.doc_id}" in r.text.split() for r in got if r.doc_id < 150)
+
+
 def test_empty_table_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     assert without_repeated_passages(spark.createDataFrame([], schema)).count() == 0
