@@ -1,12 +1,14 @@
 """SentencePiece encoding by a relational lattice, and decoding.
 
 The corpus's distinct words are looked up once: their substrings are joined to the table of
-pieces, and a higher-order aggregate folds each word's lattice into its pieces.
+pieces, and a higher-order aggregate folds each word's lattice into its pieces. Long words, such as
+a paragraph without blanks, are read piece by piece instead, in time nearly in proportion to their length.
 """
 
 from __future__ import annotations
 
 import re
+from heapq import heapify, heappop, heappush
 from math import ceil
 
 import numpy as np
@@ -64,23 +66,20 @@ def _can_merge(ends: Column, edge: Column) -> Column:
 
 
 def merged_ends(edges: Column, length: Column) -> Column:
-    """Byte-pair merges: the best-scored pair of neighbours is joined, the leftmost first.
-
-    A merge makes only worse-scored pairs possible, so one pass over the edges in order of score is
-    enough. Runs of blanks are the exception, as all their pieces have one score; there, each
-    step looks for the best pair anew."""
+    """Byte-pair merges: the best-scored pair of neighbours is joined, the leftmost first. As pieces of
+    blanks all have one score, each step looks for the best pair anew."""
     single = F.sequence(F.lit(1), length)
-    once = F.aggregate(edges, single, lambda ends, e: F.when(_can_merge(ends, e), _merge(ends, e)).otherwise(ends))
 
     def best(ends: Column, _: Column) -> Column:
         first = F.get(F.filter(edges, lambda e: _can_merge(ends, e)), F.lit(0))
         return _once(first, lambda e: F.when(e.isNull(), ends).otherwise(_merge(ends, e)))
-    return F.when(F.col("word").contains(MARK * 2), F.aggregate(single, single, best)).otherwise(once)
+    return F.aggregate(single, single, best)
 
 
 def merged_bits(edges: Column, length: Column) -> Column:
     """The merges of :func:`merged_ends` on a number whose bits are the places where pieces meet, for words
-    of at most ``LONGEST_IN_BITS`` characters without runs of blanks."""
+    of at most ``LONGEST_IN_BITS`` characters without runs of blanks. There, a merge makes only worse-scored
+    pairs possible, so one pass over the edges in order of score is enough."""
     return F.aggregate(edges, F.bitwise_not(_shifted(-1, length + 1)), lambda bits, e: F.when(
         (F.bit_count(bits.bitwiseAND(e["inner"])) == 1) & (bits.bitwiseAND(e["outer"]) == e["outer"]),
         bits.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(bits))
@@ -111,16 +110,78 @@ def viterbi_ends(edges: Column, length: Column) -> Column:
     return _once(F.aggregate(edges, start, relax), path)
 
 
+def merged_parts(word: str, scores: dict[str, float]) -> list[str]:
+    """The parts that byte-pair merges leave of ``word``, with the possible merges in a heap."""
+    size = len(word)
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+
+    def pair(start: int) -> list[tuple]:
+        middle = ends[start]
+        score = scores.get(word[start:ends[middle]]) if middle < size else None
+        return [] if score is None else [(-score, start, middle, ends[middle])]
+    heap = [p for start in range(size) for p in pair(start)]
+    heapify(heap)
+    while heap:
+        _, start, middle, end = heappop(heap)
+        if ends[start] == middle and ends[middle] == end:
+            ends[start], ends[middle], before[end] = end, 0, start
+            for k in (before[start], start):
+                for found in pair(k) if k >= 0 else []:
+                    heappush(heap, found)
+    return [word[start:end] for start, end in enumerate(ends) if end]
+
+
+def scored_parts(word: str, scores: dict[str, float], longest: int, unknown: float) -> list[str]:
+    """The parts of ``word`` with the highest total score; a character without a piece scores ``unknown``."""
+    best, back = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        top, start = float("-inf"), end - 1
+        for k in range(max(0, end - longest), end):
+            score = scores.get(word[k:end], unknown if k == end - 1 else None)
+            if score is not None and best[k] + score > top:
+                top, start = best[k] + score, k
+        best.append(top)
+        back.append(start)
+    parts, end = [], len(word)
+    while end:
+        parts.append(word[back[end]:end])
+        end = back[end]
+    return parts[::-1]
+
+
+def encoded_long_words(words: DataFrame, pieces: DataFrame, model: dict, longest: int, unknown: float) -> DataFrame:
+    """``word, ids`` for words whose lattices would be too large to fold."""
+    rows = pieces.select("piece", "id", "score").collect()
+    numbers, scores = {r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}
+    merged, single, none = model["merged"], model["bytes"], model["unknown"]
+
+    def ids(word: str) -> list[int]:
+        out = []
+        for part in merged_parts(word, scores) if merged else scored_parts(word, scores, longest, unknown):
+            if part in numbers:
+                out.append(numbers[part])
+            else:
+                out += [single[b] for b in part.encode()] if single else [none]
+        return out
+
+    def run(batches):
+        for batch in batches:
+            found = [ids(word) for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
+    return words.select("word").mapInArrow(run, "word string, ids array<int>")
+
+
 def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame:
     """``word, ids`` for each distinct ``word``.
 
-    Substrings up to the longest piece's length are joined to the pieces, whose number the model file
+    Words of over ``LONGEST_IN_BITS`` characters go to :func:`encoded_long_words`. Of the others, substrings up to the longest piece's length are joined to the pieces, whose number the model file
     bounds. A single character without a piece stays as an edge with no id; it becomes the ids of
     its UTF-8 bytes, or the id for unknown characters."""
     bounds = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
     longest, lowest = bounds[0] or 1, bounds[1] or 0.0
     length = F.length("word")
-    spans = (words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+    long = encoded_long_words(words.filter(length > LONGEST_IN_BITS), pieces, model, longest, lowest - 10.0)
+    spans = (words.filter(length <= LONGEST_IN_BITS).withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, length))))
              .withColumn("part", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
     edges = (spans.join(F.broadcast(pieces), F.col("part") == F.col("piece"), "left")
@@ -138,7 +199,7 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
         return _once(ends, lambda ends: F.filter("edges", lambda e: F.get(ends, e["start"]) == e["end"]))
     if model["merged"]:
         longer = F.filter("edges", lambda e: e["end"] > e["start"] + 1)
-        chosen = F.when((length <= LONGEST_IN_BITS) & ~F.col("word").contains(MARK * 2), _once(
+        chosen = F.when(~F.col("word").contains(MARK * 2), _once(
             merged_bits(F.col("edges"), length), lambda bits: F.filter(
                 "edges", lambda e: bits.bitwiseAND(e["outer"].bitwiseOR(e["inner"])) == e["outer"]))
         ).otherwise(on_path(_once(longer, lambda edges: merged_ends(edges, length))))
@@ -147,7 +208,7 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
     by_place = F.array_sort(F.transform(chosen, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     ids = F.transform(by_place, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(
         _spelled(F.substring(F.col("word"), e["start"] + 1, F.lit(1)), model)))
-    return lattice.select("word", F.flatten(ids).alias("ids"))
+    return lattice.select("word", F.flatten(ids).alias("ids")).union(long)
 
 
 def _spelled(character: Column, model: dict) -> Column:

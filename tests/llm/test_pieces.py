@@ -1,6 +1,8 @@
 """SentencePiece ids against the public library, and the best path against a search of all paths."""
 
 import os
+import random
+from functools import cache
 
 import pytest
 import sentencepiece
@@ -27,11 +29,23 @@ def test_same_ids_as_the_library_and_back(spark, docs, corpus):
         assert r.text == (None if text is None else text.replace("▁", " "))
 
 
+@pytest.mark.skipif(not FOLDER, reason="needs TOKENIZER_DIR")
+def test_long_texts_without_blanks(spark):
+    path = f"{FOLDER}/piece_bpe_32k.model"
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    r = random.Random(5)
+    texts = ["".join(r.choices(letters, k=100_000)) for letters in ("日本語中文的人是不了在有", "etaoinshrdlu", "ab", " ")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = encode_pieces(rows, *read_pieces(spark, path)).collect()
+    assert {r.doc_id: r.ids for r in got} == dict(enumerate(map(library.encode, texts)))
+
+
 def test_highest_scored_path(spark):
     table = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.2, "aba": -6.5, "bab": -4.0, "abab": -7.5}
     pieces = spark.createDataFrame([(p, k, s) for k, (p, s) in enumerate(table.items())], "piece string, id int, score double")
-    words = ["a", "ab", "abab", "babab", "aabbaabab", "acb", "bbbbabababa"]
+    words = ["a", "ab", "abab", "babab", "aabbaabab", "acb", "bbbbabababa", "aabbaabab" * 9 + "c"]
 
+    @cache
     def best(word):
         if not word:
             return 0.0, []
