@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from inkwell.llm.language import fit_language_model, with_language
 from inkwell.llm.packing import pack_documents, read_ranks
 from inkwell.llm.passages import without_repeated_passages
-from inkwell.llm.pieces import encode_pieces, read_pieces
+from inkwell.llm.pieces import decode_pieces, encode_pieces, read_pieces
 from inkwell.llm.quality import fit_text_classifier, with_site_quality
 from inkwell.llm.rules import with_quality_rules
 from inkwell.llm.sharding import shard_by_bytes
@@ -78,9 +78,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
+    """The SentencePiece ids of every document and the text that they decode to."""
     pieces, model = read_pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encode_pieces(read(spark, folder, "documents"), pieces, model)
+    return decode_pieces(encode_pieces(read(spark, folder, "documents"), pieces, model), model)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 
 from inkwell.llm.pieces import decode_pieces, encode_pieces, encoded_words, read_pieces
+from inkwell.llm.queries import piece_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 
@@ -40,6 +41,12 @@ def test_long_texts_without_blanks(spark):
     assert {r.doc_id: r.ids for r in got} == dict(enumerate(map(library.encode, texts)))
 
 
+@pytest.mark.skipif(not FOLDER, reason="needs TOKENIZER_DIR")
+def test_all_documents_are_decoded(spark, docs, corpus, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.text for r in piece_ids(spark, str(tmp_path)).collect()} == dict(corpus)
+
+
 def test_highest_scored_path(spark):
     table = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.2, "aba": -6.5, "bab": -4.0, "abab": -7.5}
     pieces = spark.createDataFrame([(p, k, s) for k, (p, s) in enumerate(table.items())], "piece string, id int, score double")
