@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from inkwell.llm.audit import filter_interactions, with_failed_filters
 from inkwell.llm.language import fit_language_model, with_language
 from inkwell.llm.packing import pack_documents, read_ranks
 from inkwell.llm.passages import without_repeated_passages
+from inkwell.llm.periods import with_periodic_runs
 from inkwell.llm.pieces import decode_pieces, encode_pieces, read_pieces
 from inkwell.llm.quality import fit_text_classifier, with_site_quality
 from inkwell.llm.rules import with_quality_rules
@@ -16,6 +18,7 @@ from inkwell.llm.sharding import shard_by_bytes
 from inkwell.llm.simhash import near_duplicates
 from inkwell.llm.vectors import near_vectors
 from inkwell.llm.warc import archive, find_captures, read_records, url_key
+from inkwell.llm.windows import concatenate_and_cut
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -89,3 +92,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives, index = archive(pages)
     found = find_captures(pages.select(url_key(F.col("url")).alias("key")), index)
     return read_records(found, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in the windows of 2048 tokens that the whole corpus fills."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    return concatenate_and_cut(read(spark, folder, "documents"), vocabulary, with_ids=False)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of every order of five filters does to the documents of each source, good and toxic ones too."""
+    marks = (read(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled id"))
+             .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    judged = with_failed_filters(read(spark, folder, "documents").select("doc_id", "text", "source"))
+    return filter_interactions(judged.join(marks, F.col("doc_id") == F.col("labelled id"), "left"), "source")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each of ``docs``, the number of its periodic runs, the longest one, and digests of all runs and of the
+    text without their repetitions."""
+    found = with_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.shorter")).alias("length"),
+                    "longest.period", F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))

@@ -34,11 +34,11 @@ def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterato
 
 
 def add_columns(df: DataFrame, text: str, fields: str,
-                make: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
+                make: Callable[[pa.RecordBatch], Iterable], with_text: bool = True) -> DataFrame:
     """``df`` with the columns that ``make`` returns for each slice of a batch. A column of
-    ``df`` that has the name of a new one is replaced."""
+    ``df`` that has the name of a new one is replaced; ``text`` is left out if it isn't needed any more."""
     new = StructType.fromDDL(fields)
-    kept = [f for f in df.schema.fields if f.name not in new.names]
+    kept = [f for f in df.schema.fields if f.name not in new.names and (with_text or f.name != text)]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
