@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from inkwell.llm.staging import staged
+from inkwell.llm.words import utf8
 
 MARK = "▁"
 SIGNS = r"\r!-@\[-`{-~\u00a0-\u00bf\u2000-\u206f"
@@ -23,7 +23,7 @@ UNITS = f"[\\n\\t]|{MARK}+[^{MARK}\\n\\t]*|[^{MARK}\\n\\t]+"
 UNITS_WITHOUT_SIGNS = f"[\\n\\t]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t{SIGNS}]+|{MARK}+"
 LONGEST_IN_BITS = 62
 GROUP_BYTES = 32 << 20
-WORDS_A_TASK = 20_000
+LATTICE_TASKS_A_GROUP = 6
 
 
 def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -149,10 +149,11 @@ def scored_parts(word: str, scores: dict[str, float], longest: int, unknown: flo
     return parts[::-1]
 
 
-def encoded_long_words(words: DataFrame, pieces: DataFrame, model: dict, longest: int, unknown: float) -> DataFrame:
-    """``word, ids`` for words whose lattices would be too large to fold."""
+def long_word_coder(pieces: DataFrame, model: dict):
+    """A function from a word to its ids, for words whose lattices would be too large to fold."""
     rows = pieces.select("piece", "id", "score").collect()
     numbers, scores = {r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}
+    longest, unknown = max(map(len, numbers), default=1), min(scores.values(), default=0.0) - 10.0
     merged, single, none = model["merged"], model["bytes"], model["unknown"]
 
     def ids(word: str) -> list[int]:
@@ -163,25 +164,32 @@ def encoded_long_words(words: DataFrame, pieces: DataFrame, model: dict, longest
             else:
                 out += [single[b] for b in part.encode()] if single else [none]
         return out
+    return ids
+
+
+def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame:
+    """``word, ids`` for each distinct ``word``, from its lattice or, where that would be too large, piece by piece."""
+    ids = long_word_coder(pieces, model)
 
     def run(batches):
         for batch in batches:
             found = [ids(word) for word in batch.column("word").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(found, pa.list_(pa.int32()))], ["word", "ids"])
-    return words.select("word").mapInArrow(run, "word string, ids array<int>")
+    length = F.length("word")
+    return folded_words(words.filter(length <= LONGEST_IN_BITS), pieces, model).union(
+        words.filter(length > LONGEST_IN_BITS).select("word").mapInArrow(run, "word string, ids array<int>"))
 
 
-def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame:
-    """``word, ids`` for each distinct ``word``.
+def folded_words(words: DataFrame, pieces: DataFrame, model: dict, carried: str | None = None) -> DataFrame:
+    """``word, ids`` for each distinct ``word`` of at most ``LONGEST_IN_BITS`` characters, with the column ``carried``.
 
-    Words of over ``LONGEST_IN_BITS`` characters go to :func:`encoded_long_words`. Of the others, substrings up to the longest piece's length are joined to the pieces, whose number the model file
+    Substrings up to the longest piece's length are joined to the pieces, whose number the model file
     bounds. A single character without a piece stays as an edge with no id; it becomes the ids of
     its UTF-8 bytes, or the id for unknown characters."""
     bounds = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
     longest, lowest = bounds[0] or 1, bounds[1] or 0.0
     length = F.length("word")
-    long = encoded_long_words(words.filter(length > LONGEST_IN_BITS), pieces, model, longest, lowest - 10.0)
-    spans = (words.filter(length <= LONGEST_IN_BITS).withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+    spans = (words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
              .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, length))))
              .withColumn("part", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))))
     edges = (spans.join(F.broadcast(pieces), F.col("part") == F.col("piece"), "left")
@@ -193,7 +201,9 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
         fields = [(-F.col("score")).alias("rank"), "start", "end", "id", "outer", "inner"]
     else:
         fields = ["end", "start", "score", "id"]
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edges"))
+    # One edge of each word, that of its first character alone, takes the carried column along.
+    extra = [F.first(F.when(F.col("end") == 1, F.col(carried)), ignorenulls=True).alias(carried)] if carried else []
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edges"), *extra)
 
     def on_path(ends: Column) -> Column:
         return _once(ends, lambda ends: F.filter("edges", lambda e: F.get(ends, e["start"]) == e["end"]))
@@ -208,7 +218,7 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
     by_place = F.array_sort(F.transform(chosen, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     ids = F.transform(by_place, lambda e: F.when(e["id"].isNotNull(), F.array(e["id"])).otherwise(
         _spelled(F.substring(F.col("word"), e["start"] + 1, F.lit(1)), model)))
-    return lattice.select("word", F.flatten(ids).alias("ids")).union(long)
+    return lattice.select("word", F.flatten(ids).alias("ids"), *([carried] if carried else []))
 
 
 def _spelled(character: Column, model: dict) -> Column:
@@ -220,44 +230,82 @@ def _spelled(character: Column, model: dict) -> Column:
                        lambda k: F.get(table, F.conv(F.substring(digits, k, F.lit(2)), 16, 10).cast("int")))
 
 
+def in_groups(docs: DataFrame, doc_id: str, text: str, size: int = GROUP_BYTES) -> tuple[DataFrame, int]:
+    """``docs`` with ``group``, a number that documents of about ``size`` bytes share, and the number of groups.
+
+    Neighbouring ids share a group, as they mostly lie in one file: a task that reads them then sees most of their
+    words once. Where a range of ids holds too much, or ids aren't numbers, documents are dealt by a hash.
+    """
+    place = F.expr(f"try_cast(`{doc_id}` as double)")
+    low, high, total = docs.agg(F.min(place), F.max(place), F.sum(F.octet_length(text))).first()
+    groups = max(1, ceil((total or 0) / size))
+    width = ((high or 0.0) - (low or 0.0) + 1) / groups
+    ranged = docs.withColumn("range", F.coalesce(F.floor((place - (low or 0.0)) / width), F.lit(-1)))
+    large = (ranged.groupBy(F.col("range").alias("large range")).agg(F.ceil(F.sum(F.octet_length(text)) / size).alias("parts"))
+             .filter("parts > 1"))
+    part = F.pmod(F.xxhash64(doc_id, text), F.coalesce("parts", F.lit(1)))
+    return (ranged.join(F.broadcast(large), F.col("range") == F.col("large range"), "left")
+            .withColumn("group", F.xxhash64("range", part)).drop("range", "large range", "parts"), groups)
+
+
 def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """``doc_id, ids``: the pieces of every text, as the model's own library gives them.
 
     Blanks become marks and one mark is put before the text. Texts are cut where no piece can span: before
-    runs of marks, around line feeds and tabs and, if the vocabulary allows it, around signs. Documents are
-    dealt in groups of about 32 MB of text. The distinct words of each group fetch their ids from the table of
-    all distinct words, and a task joins both to whole documents. Lattices take far more room than their words,
-    so tasks are sized by the number of words. A null text has null ``ids``, an empty one
+    runs of marks, around line feeds and tabs and, if the vocabulary allows it, around signs. Each distinct word is
+    encoded once and sent to the groups of documents that hold it; see :func:`in_groups`. There a task
+    joins the ids of the words to those of whole documents, whose texts travel compressed. Lattices take far more room
+    than their words, so their tasks are sized by the amount of text. A null text has null ``ids``, an empty one
     has none. Only models that leave characters as they are and add the first mark are meant.
     """
-    docs = docs.select(F.col(doc_id), F.col(text).alias("text"))
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    group = F.pmod(F.xxhash64(doc_id, "text"), F.lit(max(1, ceil(total / GROUP_BYTES)))).cast("int")
-    docs = docs.withColumn("group", group)
-    marked = F.concat(F.lit(MARK), F.replace("text", F.lit(" "), F.lit(MARK)))
-    used = (docs.filter("text != ''").select("group", F.explode(F.array_distinct(
-        F.regexp_extract_all(marked, F.lit(model["units"]), F.lit(0)))).alias("word")).distinct())
-    used = staged(used, "words")
-    tasks = max(1, ceil(used.agg(F.approx_count_distinct("word")).first()[0] / WORDS_A_TASK))
-    words = used.select("word").repartition(tasks, "word").distinct()
-    known = staged(encoded_words(words, pieces, model), "encoded")
+    docs, groups = in_groups(docs.select(F.col(doc_id), F.col(text).alias("text")), doc_id, "text")
+    units, long_word = re.compile(model["units"]), long_word_coder(pieces, model)
     kind = docs.schema[doc_id].dataType.simpleString()
-    units = re.compile(model["units"])
+
+    def words_of(batches):
+        for batch in batches:
+            found: dict[int, set] = {}
+            for group, one in zip(batch.column("group").to_pylist(), batch.column("text").to_pylist()):
+                if one:
+                    found.setdefault(group, set()).update(units.findall(MARK + one.replace(" ", MARK)))
+            for group, words in found.items():
+                words = [word for word in words if len(word) <= LONGEST_IN_BITS]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([group] * len(words), pa.int64())],
+                                                 ["word", "group"])
+
+    def packed(batches):
+        import zstandard
+        press = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            texts = [None if one is None else press.compress(one) for one in utf8(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column(doc_id), batch.column("group"), pa.array(texts, pa.binary())],
+                                             [doc_id, "group", "packed"])
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
+        import zstandard
+        unpack = zstandard.ZstdDecompressor()
         ids = right.column("ids").combine_chunks()
-        flat, ends = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).tolist()
-        place = {w: k for k, w in enumerate(right.column("word").to_pylist())}
-        out = []
-        for one in left.column("text").to_pylist():
-            found = [place[u] for u in units.findall(MARK + one.replace(" ", MARK))] if one else []
-            out.append(None if one is None else
-                       np.concatenate([flat[ends[k]:ends[k + 1]] for k in found]) if found else [])
-        return pa.table([left.column(doc_id), pa.array(out, pa.list_(pa.int32()))], [doc_id, "ids"])
-
-    return (docs.groupBy("group").cogroup(used.join(known, "word").groupBy("group"))
-            .applyInArrow(assemble, f"`{doc_id}` {kind}, ids array<int>"))
+        flat = ids.flatten().to_numpy().astype("<i4", copy=False).tobytes()
+        ends = np.concatenate([[0], 4 * np.cumsum(ids.value_lengths().to_numpy())]).tolist()
+        known = {w: flat[a:b] for w, a, b in zip(right.column("word").to_pylist(), ends, ends[1:])}
+        found = []
+        for one in left.column("packed").to_pylist():
+            text = unpack.decompress(one).decode() if one is not None else ""
+            words = units.findall(MARK + text.replace(" ", MARK)) if text else []
+            found.append(b"".join([known[w] if len(w) <= LONGEST_IN_BITS else np.array(long_word(w), "<i4").tobytes()
+                                   for w in words]))
+        ends = np.cumsum([0] + [len(one) // 4 for one in found]).astype(np.int32)
+        nulls = pa.array(np.append(left.column("packed").is_null().to_numpy(), False))
+        starts = pa.array(ends, pa.int32(), mask=nulls.to_numpy(zero_copy_only=False))
+        return pa.table([left.column(doc_id), pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(found), "<i4"))],
+                        [doc_id, "ids"])
+
+    words = (docs.select("text", "group").mapInArrow(words_of, "word string, group long")
+             .repartition(groups * LATTICE_TASKS_A_GROUP, "word").groupBy("word").agg(F.collect_set("group").alias("groups")))
+    known = folded_words(words, pieces, model, "groups").select(F.explode("groups").alias("group"), "word", "ids")
+    return (docs.mapInArrow(packed, f"`{doc_id}` {kind}, group long, packed binary").groupBy("group")
+            .cogroup(known.groupBy("group")).applyInArrow(assemble, f"`{doc_id}` {kind}, ids array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, model: dict, ids: str = "ids", text: str = "text") -> DataFrame:
