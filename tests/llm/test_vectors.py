@@ -30,5 +30,13 @@ def test_matches_every_pair(spark, groups_of, monkeypatch, most):
     assert linked.sum() > 500
 
 
+def test_vectors_of_several_lengths_and_null_ids(spark):
+    rows = [(5, [1.0, 2.0]), (3, [2.0, 4.0]), (4, [1.0, 2.0, 0.0]), (8, [1.0, 2.0, 0.0]), (9, [1.0, 2.0, 0.01]), (None, [1.0, 2.0]),
+            (11, [5.0]), (12, [-5.0]), (2, [3.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {tuple(r) for r in got} == {(5, 1, 3, False), (3, 1, 3, True), (4, 2, 4, True), (8, 2, 4, False), (9, 2, 4, False),
+                                       (None, 0, None, True), (11, 1, 2, False), (12, 0, 12, True), (2, 1, 2, True)}
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
