@@ -2,45 +2,57 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from inkwell.llm.staging import staged
 from inkwell.llm.words import slices, utf8
 
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+PLAIN_END = "\u0180"
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, by a vocabulary that drops white space and case.
 
     With such a vocabulary the ids of a text are those of its words, one after another, so each word is
-    looked up once. Plain ASCII words go straight to the vocabulary's merges, which is several times as fast
-    as its normalizer and gives the same ids. At most ``most`` words are remembered.
+    looked up once. Words of plain Latin letters and signs go straight to the vocabulary's merges, which is several times
+    as fast as its normalizer and gives the same ids. At most ``most`` words are remembered.
     """
 
     def __init__(self, vocabulary: str, most: int = 500_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
         self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {k: spell(chr(k))[0][0] for k in range(128, ord(PLAIN_END))}
+        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if text.isascii() and text.isprintable():
-            ids = [token.id for part in PARTS.findall(text.lower()) for token in self.merges.tokenize(part)]
+        if text.isprintable() and max(text) < PLAIN_END and "\u0130" not in text:
+            found = b"".join(map(self.part, PARTS.findall(text.lower())))
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.most:
             self.clear()
-        self[word] = found = array("I", ids).tobytes()
+            self.parts.clear()
+        self[word] = found
+        return found
+
+    def part(self, part: str) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            ids = [token.id for token in self.merges.tokenize(part.translate(self.spelled))]
+            found = self.parts[part] = array("I", ids).tobytes()
         return found
 
 
