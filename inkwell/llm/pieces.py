@@ -8,11 +8,14 @@ a paragraph without blanks, are read piece by piece instead, in time nearly in p
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from inkwell.llm.words import utf8
@@ -24,6 +27,7 @@ UNITS_WITHOUT_SIGNS = f"[\\n\\t]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t{SIGNS}]
 LONGEST_IN_BITS = 62
 GROUP_BYTES = 32 << 20
 LATTICE_TASKS_A_GROUP = 6
+WORDS_AT_ONCE = 300_000
 
 
 def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -180,8 +184,10 @@ def encoded_words(words: DataFrame, pieces: DataFrame, model: dict) -> DataFrame
         words.filter(length > LONGEST_IN_BITS).select("word").mapInArrow(run, "word string, ids array<int>"))
 
 
-def folded_words(words: DataFrame, pieces: DataFrame, model: dict, carried: str | None = None) -> DataFrame:
+def folded_words(words: DataFrame, pieces: DataFrame, model: dict, dealt_by: tuple[str, ...] = (),
+                 carried: str | None = None) -> DataFrame:
     """``word, ids`` for each distinct ``word`` of at most ``LONGEST_IN_BITS`` characters, with the column ``carried``.
+    Edges stay in their task if ``words`` are partitioned by the columns ``dealt_by``, which depend on the word.
 
     Substrings up to the longest piece's length are joined to the pieces, whose number the model file
     bounds. A single character without a piece stays as an edge with no id; it becomes the ids of
@@ -203,7 +209,7 @@ def folded_words(words: DataFrame, pieces: DataFrame, model: dict, carried: str
         fields = ["end", "start", "score", "id"]
     # One edge of each word, that of its first character alone, takes the carried column along.
     extra = [F.first(F.when(F.col("end") == 1, F.col(carried)), ignorenulls=True).alias(carried)] if carried else []
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edges"), *extra)
+    lattice = edges.groupBy(*dealt_by, "word").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("edges"), *extra)
 
     def on_path(ends: Column) -> Column:
         return _once(ends, lambda ends: F.filter("edges", lambda e: F.get(ends, e["start"]) == e["end"]))
@@ -262,50 +268,86 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
     docs, groups = in_groups(docs.select(F.col(doc_id), F.col(text).alias("text")), doc_id, "text")
     units, long_word = re.compile(model["units"]), long_word_coder(pieces, model)
     kind = docs.schema[doc_id].dataType.simpleString()
+    lots = groups * LATTICE_TASKS_A_GROUP
+
+    def short(word: str) -> bool:
+        return len(word) <= LONGEST_IN_BITS and word not in "\n\t"
 
     def words_of(batches):
+        """The distinct words of each group in a batch, dealt to lots by a checksum and joined by line feeds."""
         for batch in batches:
             found: dict[int, set] = {}
             for group, one in zip(batch.column("group").to_pylist(), batch.column("text").to_pylist()):
                 if one:
                     found.setdefault(group, set()).update(units.findall(MARK + one.replace(" ", MARK)))
             for group, words in found.items():
-                words = [word for word in words if len(word) <= LONGEST_IN_BITS]
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([group] * len(words), pa.int64())],
-                                                 ["word", "group"])
+                dealt: list[list[str]] = [[] for _ in range(lots)]
+                for word in filter(short, words):
+                    dealt[crc32(word.encode()) % lots].append(word)
+                some = [(lot, "\n".join(own)) for lot, own in enumerate(dealt) if own]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lot for lot, _ in some], pa.int32()), pa.array([group] * len(some), pa.int64()),
+                     pa.array([own for _, own in some], pa.string())], ["lot", "group", "words"])
 
     def packed(batches):
-        import zstandard
         press = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = [None if one is None else press.compress(one) for one in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column(doc_id), batch.column("group"), pa.array(texts, pa.binary())],
                                              [doc_id, "group", "packed"])
 
+    def bundled(batches):
+        """Words and their ids in one row for each group, as many at once as memory allows."""
+        for table in _gathered(batches, WORDS_AT_ONCE):
+            table = table.sort_by("group")
+            group, ids = table.column("group").to_numpy(), table.column("ids").combine_chunks()
+            sizes, flat = ids.value_lengths().to_numpy().astype("<i4"), ids.flatten().to_numpy().astype("<i4", copy=False)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            words, press = table.column("word").to_pylist(), zstandard.ZstdCompressor(level=1)
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]]).tolist()
+            rows = [(group[a], "\n".join(words[a:b]).encode(), sizes[a:b].tobytes(), flat[ends[a]:ends[b]].tobytes())
+                    for a, b in zip(cuts, cuts[1:]) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int64()), *[pa.array([press.compress(r[k]) for r in rows], pa.binary()) for k in (1, 2, 3)]],
+                ["group", "words", "sizes", "ids"])
+
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        import zstandard
-        unpack = zstandard.ZstdDecompressor()
-        ids = right.column("ids").combine_chunks()
-        flat = ids.flatten().to_numpy().astype("<i4", copy=False).tobytes()
-        ends = np.concatenate([[0], 4 * np.cumsum(ids.value_lengths().to_numpy())]).tolist()
-        known = {w: flat[a:b] for w, a, b in zip(right.column("word").to_pylist(), ends, ends[1:])}
+        unpack = zstandard.ZstdDecompressor().decompress
+        known = {w: np.array(long_word(w), "<i4").tobytes() for w in "\n\t"}
+        for words, sizes, ids in zip(*(map(unpack, right.column(c).to_pylist()) for c in ("words", "sizes", "ids"))):
+            ends = np.concatenate([[0], 4 * np.cumsum(np.frombuffer(sizes, "<i4"))]).tolist()
+            known.update(zip(words.decode().split("\n"), map(ids.__getitem__, map(slice, ends, ends[1:]))))
         found = []
         for one in left.column("packed").to_pylist():
-            text = unpack.decompress(one).decode() if one is not None else ""
+            text = unpack(one).decode() if one is not None else ""
             words = units.findall(MARK + text.replace(" ", MARK)) if text else []
             found.append(b"".join([known[w] if len(w) <= LONGEST_IN_BITS else np.array(long_word(w), "<i4").tobytes()
                                    for w in words]))
         ends = np.cumsum([0] + [len(one) // 4 for one in found]).astype(np.int32)
-        nulls = pa.array(np.append(left.column("packed").is_null().to_numpy(), False))
-        starts = pa.array(ends, pa.int32(), mask=nulls.to_numpy(zero_copy_only=False))
-        return pa.table([left.column(doc_id), pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(found), "<i4"))],
-                        [doc_id, "ids"])
-
-    words = (docs.select("text", "group").mapInArrow(words_of, "word string, group long")
-             .repartition(groups * LATTICE_TASKS_A_GROUP, "word").groupBy("word").agg(F.collect_set("group").alias("groups")))
-    known = folded_words(words, pieces, model, "groups").select(F.explode("groups").alias("group"), "word", "ids")
-    return (docs.mapInArrow(packed, f"`{doc_id}` {kind}, group long, packed binary").groupBy("group")
-            .cogroup(known.groupBy("group")).applyInArrow(assemble, f"`{doc_id}` {kind}, ids array<int>"))
+        nulls = np.append(left.column("packed").is_null().to_numpy(), False)
+        return pa.table([left.column(doc_id), pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32(), mask=nulls), np.frombuffer(b"".join(found), "<i4"))], [doc_id, "ids"])
+
+    words = (docs.select("text", "group").mapInArrow(words_of, "lot int, group long, words string").repartition(lots, "lot")
+             .select("lot", "group", F.explode(F.split("words", "\n")).alias("word"))
+             .groupBy("lot", "word").agg(F.collect_set("group").alias("groups")))
+    known = (folded_words(words, pieces, model, ("lot",), "groups").select(F.explode("groups").alias("group"), "word", "ids")
+             .mapInArrow(bundled, "group long, words binary, sizes binary, ids binary"))
+    texts = docs.mapInArrow(packed, f"`{doc_id}` {kind}, group long, packed binary")
+    return (texts.repartition(2 * groups, "group").groupBy("group").cogroup(known.repartition(2 * groups, "group").groupBy("group"))
+            .applyInArrow(assemble, f"`{doc_id}` {kind}, ids array<int>"))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
 
 
 def decode_pieces(encoded: DataFrame, model: dict, ids: str = "ids", text: str = "text") -> DataFrame:
