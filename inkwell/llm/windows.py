@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from itertools import accumulate
@@ -23,37 +24,50 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, by a vocabulary that drops white space and case.
 
     With such a vocabulary the ids of a text are those of its words, one after another, so each word is
-    looked up once. Words of plain Latin letters and signs go straight to the vocabulary's merges, which is several times
-    as fast as its normalizer and gives the same ids. At most ``most`` words are remembered.
+    looked up once. New words of plain Latin letters and signs are merged all in one call of tiktoken, whose ranks are made
+    from the vocabulary: the end of a word is a blank there. That is several times as fast as the tokenizer's own
+    library, which encodes all other words, and gives the same ids. At most about ``most`` words are remembered.
     """
 
     def __init__(self, vocabulary: str, most: int = 500_000):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
         self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
+        model = json.loads(vocabulary)["model"]
+        end = model["end_of_word_suffix"]
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelled = {k: spell(chr(k))[0][0] for k in range(128, ord(PLAIN_END))}
-        self.parts: dict[str, bytes] = {}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if text.isprintable() and max(text) < PLAIN_END and "\u0130" not in text:
-            found = b"".join(map(self.part, PARTS.findall(text.lower())))
-        else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # Every byte is part of some character below U+0800 or of one of the few sampled above it.
+        sample = [*map(chr, range(0x800)), *map(chr, range(0x800, 0xD800, 0x40)), *map(chr, range(0x10000, 0x110000, 0x1000))]
+        byte = {c: b for text in sample for c, b in zip(spell(text)[0][0], text.encode())}
+        ranks = {}
+        for token, number in model["vocab"].items():
+            whole = token.endswith(end) and token != end
+            spelled = [byte.get(c) for c in (token.removesuffix(end) if whole else token)]
+            # Bytes that no text holds have tokens too; they get keys that never match.
+            ranks[bytes(spelled) + b" " * whole if None not in spelled else b"\xff\xff%d" % number] = number
+        self.line = ranks[b"\n"]
+        self.merges = Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+
+    def learn(self, words: set[bytes]) -> None:
+        """Look up all of ``words`` that aren't known yet."""
         if len(self) >= self.most:
             self.clear()
-            self.parts.clear()
-        self[word] = found
-        return found
-
-    def part(self, part: str) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            ids = [token.id for token in self.merges.tokenize(part.translate(self.spelled))]
-            found = self.parts[part] = array("I", ids).tobytes()
-        return found
+        plain, texts = [], []
+        for word in words:
+            if word not in self:
+                text = word.decode()
+                if text.isprintable() and (text.isascii() or max(text) < PLAIN_END and "\u0130" not in text):
+                    plain.append(word)
+                    texts.append(text)
+                else:
+                    self[word] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if plain:
+            ids = np.array(self.merges.encode_ordinary(PARTS.sub(r"\g<0> ", "\n".join(texts).lower())), "<u4")
+            lines = np.flatnonzero(ids == self.line)
+            blob = ids.tobytes()
+            starts, ends = [0, *(4 * lines + 4).tolist()], [*(4 * lines).tolist(), len(blob)]
+            self.update(zip(plain, map(blob.__getitem__, map(slice, starts, ends))))
 
 
 def tokenized(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
@@ -71,7 +85,9 @@ def tokenized(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: st
         task, before, end = TaskContext.get().partitionId(), 0, array("I", [end_id]).tobytes()
         for batch in batches:
             for part in slices(batch, text):
-                found = [b"".join(map(coder[0].__getitem__, (one or b"").split())) + end for one in utf8(part.column(text))]
+                words = [(one or b"").split() for one in utf8(part.column(text))]
+                coder[0].learn(set().union(*words))
+                found = [b"".join(map(coder[0].__getitem__, own)) + end for own in words]
                 ends = np.cumsum([0] + [len(one) // 4 for one in found])
                 ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
                 yield pa.RecordBatch.from_arrays(
