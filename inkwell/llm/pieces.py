@@ -25,9 +25,9 @@ SIGNS = r"\r!-@\[-`{-~\u00a0-\u00bf\u2000-\u206f"
 UNITS = f"[\\n\\t]|{MARK}+[^{MARK}\\n\\t]*|[^{MARK}\\n\\t]+"
 UNITS_WITHOUT_SIGNS = f"[\\n\\t]|{MARK}*[{SIGNS}]+|{MARK}*[^{MARK}\\n\\t{SIGNS}]+|{MARK}+"
 LONGEST_IN_BITS = 62
-GROUP_BYTES = 32 << 20
-LATTICE_TASKS_A_GROUP = 6
-WORDS_AT_ONCE = 300_000
+GROUP_BYTES = 24 << 20
+LATTICE_TASKS_A_GROUP = 10
+WORDS_AT_ONCE = 100_000
 
 
 def read_pieces(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -323,10 +323,13 @@ def encode_pieces(docs: DataFrame, pieces: DataFrame, model: dict, doc_id: str =
             words = units.findall(MARK + text.replace(" ", MARK)) if text else []
             found.append(b"".join([known[w] if len(w) <= LONGEST_IN_BITS else np.array(long_word(w), "<i4").tobytes()
                                    for w in words]))
+        known.clear()
         ends = np.cumsum([0] + [len(one) // 4 for one in found]).astype(np.int32)
+        flat = b"".join(found)
+        found.clear()
         nulls = np.append(left.column("packed").is_null().to_numpy(), False)
         return pa.table([left.column(doc_id), pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32(), mask=nulls), np.frombuffer(b"".join(found), "<i4"))], [doc_id, "ids"])
+            pa.array(ends, pa.int32(), mask=nulls), np.frombuffer(flat, "<i4"))], [doc_id, "ids"])
 
     words = (docs.select("text", "group").mapInArrow(words_of, "lot int, group long, words string").repartition(lots, "lot")
              .select("lot", "group", F.explode(F.split("words", "\n")).alias("word"))
