@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import zlib
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -126,21 +127,23 @@ def _two_for(free: np.ndarray, room: int, least: int) -> list[int] | None:
     return sorted([int(lengths[best]), int(lengths[at[best]])], reverse=True) if total[best] > least else None
 
 
-def packed(pieces: DataFrame, doc_id: str = "doc_id", size: int = 1024, lanes: int = 64) -> DataFrame:
+def packed(pieces: DataFrame, doc_id: str = "doc_id", size: int = 1024, lane_tokens: int = 1 << 23) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``size`` tokens.
 
-    Only the number of pieces of each length, ``size`` numbers at most, reaches Spark's driver,
+    Only the number of pieces of each length, ``size`` numbers at most, is needed on Spark's driver,
     where :func:`best_two_fit` plans the sequences. Each piece then takes the slot in the plan
-    that its rank among the pieces of its length gives it. Ranks are counted in ``lanes`` lanes
-    for each length, so a frequent length is spread over tasks. Lengths are 1 to ``size``.
+    that its rank among the pieces of its length gives it. Ranks are counted in lanes of about ``lane_tokens`` tokens
+    of one length, so a frequent length is spread over as many tasks as it needs. Lengths are 1 to ``size``.
     """
     spark = pieces.sparkSession
-    rows = pieces.withColumn("lane", F.pmod(F.xxhash64(doc_id, "piece"), F.lit(lanes)))
-    lane_sizes = rows.groupBy("length", "lane").count()
-    counted = lane_sizes.collect()
+    lanes = [1] * size
+    for length, n in map(tuple, pieces.groupBy("length").count().collect()):
+        lanes[length - 1] = max(4, ceil(length * n / lane_tokens))
+    of_length = F.get(F.array(*map(F.lit, lanes)), F.col("length").cast("int") - 1)
+    rows = pieces.withColumn("lane", F.pmod(F.xxhash64(doc_id, "piece"), of_length))
     counts: dict[int, int] = {}
     before = []
-    for length, lane, n in sorted(map(tuple, counted)):
+    for length, lane, n in sorted(map(tuple, rows.groupBy("length", "lane").count().collect())):
         before.append((length, lane, counts.get(length, 0)))
         counts[length] = counts.get(length, 0) + n
 
