@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from inkwell.llm.staging import staged
@@ -16,14 +18,13 @@ def sort_key(doc_id: str, text: str) -> Column:
     return F.concat(*digits)
 
 
-def splitters(rows: DataFrame, shards: int, tolerance: float) -> list[str]:
-    """Keys that cut ``rows`` (``key``, ``size``) into ``shards`` of nearly equal total size.
+def splitters(rows: DataFrame, shards: int, tolerance: float, total: int) -> list[str]:
+    """Keys that cut ``rows`` (``key``, ``size``), of ``total`` size, into ``shards`` of nearly equal size.
 
     Each round counts the exact bytes below 256 boundaries inside every open interval and keeps
     the interval that holds the target. A splitter is settled once a boundary is within
     ``tolerance`` of a shard's size, or when its interval holds a single key.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
     settled: list[str] = []
     open_at = {total * k / shards: ("", 0) for k in range(1, shards)} if total else {}
     depth = 0
@@ -50,7 +51,7 @@ def splitters(rows: DataFrame, shards: int, tolerance: float) -> list[str]:
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text",
-                   tolerance: float = 0.002, lanes: int = 16) -> DataFrame:
+                   tolerance: float = 0.002, lane_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (0 to ``shards`` - 1) and ``slot``, a place in the shard
     without gaps from 0.
 
@@ -58,24 +59,26 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", te
     total. Equal texts go to one shard, unless the edge of a shard has to fall among them to keep
     the sizes equal; only rows that also share the id can't be parted. The splitters come from
     counts over the keys and sizes alone. The documents themselves are exchanged once, in
-    ``lanes`` for each shard, so no task holds a whole shard. Columns with the new names are
-    replaced. An empty table gives an empty result.
+    lanes of about ``lane_bytes`` for each shard, so no task holds a whole shard however much there is. Columns with the
+    new names are replaced. An empty table gives an empty result.
     """
     docs = docs.drop("size", "shard", "slot")
     keyed = docs.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16) \
                 .withColumn("sort key", sort_key(doc_id, text))
     rows = staged(keyed.select(F.col("sort key").alias("key"), "size"), "keys")
-    cuts = splitters(rows, shards, tolerance)
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    cuts = splitters(rows, shards, tolerance, total)
+    lanes = max(2, ceil(total / shards / lane_bytes))
 
     def placed(df: DataFrame, key: str) -> DataFrame:
         shard = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(key))) if cuts else F.lit(0)
-        return df.withColumn("shard", shard.cast("int")).withColumn("lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
+        return df.withColumn("shard", shard.cast("int")).withColumn("shard lane", F.pmod(F.xxhash64(key), F.lit(lanes)))
 
-    before = (placed(rows, "key").groupBy("shard", "lane").count()
-              .withColumn("before", F.sum("count").over(
-                  Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)))
-              .select("shard", "lane", F.coalesce("before", F.lit(0)).alias("before")))
-    in_lane = Window.partitionBy("shard", "lane").orderBy("sort key")
+    before = (placed(rows, "key").groupBy("shard", "shard lane").count()
+              .withColumn("rows before", F.sum("count").over(
+                  Window.partitionBy("shard").orderBy("shard lane").rowsBetween(Window.unboundedPreceding, -1)))
+              .select("shard", "shard lane", F.coalesce("rows before", F.lit(0)).alias("rows before")))
+    in_lane = Window.partitionBy("shard", "shard lane").orderBy("sort key")
     return (placed(keyed, "sort key").withColumn("slot", F.row_number().over(in_lane) - 1)
-            .join(F.broadcast(before), ["shard", "lane"])
-            .select(*docs.columns, "size", "shard", (F.col("slot") + F.col("before")).cast("long").alias("slot")))
+            .join(F.broadcast(before), ["shard", "shard lane"])
+            .select(*docs.columns, "size", "shard", (F.col("slot") + F.col("rows before")).cast("long").alias("slot")))

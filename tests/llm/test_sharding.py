@@ -6,7 +6,7 @@ from inkwell.llm.sharding import shard_by_bytes
 
 
 def test_sizes_places_and_copies(spark, docs, corpus):
-    got = shard_by_bytes(docs.filter("length(text) < 5000 or text is null"), shards=4, lanes=3).collect()
+    got = shard_by_bytes(docs.filter("length(text) < 5000 or text is null"), shards=4, lane_bytes=4000).collect()
     given = {i: t for i, t in corpus if t is None or len(t) < 5000}
     assert sorted(r.doc_id for r in got) == sorted(given)
     bytes_in, slots, where = defaultdict(int), defaultdict(list), defaultdict(set)
@@ -32,3 +32,10 @@ def test_empty_table_and_repeated_rows(spark):
     assert shard_by_bytes(spark.createDataFrame([], schema)).count() == 0
     got = shard_by_bytes(spark.createDataFrame([(None, None), (1, "a"), (1, "a"), (2, "")], schema), shards=3).collect()
     assert len(got) == 4 and len({(r.shard, r.slot) for r in got}) == 4
+
+
+def test_columns_with_names_of_intermediate_ones_stay(spark):
+    rows = [(k, "t" * k, k, k, k, k) for k in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, before int, lane int, key int, slot int")
+    got = shard_by_bytes(docs, shards=2).collect()
+    assert sorted((r.doc_id, r.before, r.lane, r.key) for r in got) == [(k, k, k, k) for k in range(9)]
