@@ -109,13 +109,13 @@ def with_site_quality(docs: DataFrame, classifier: TextClassifier | None, host:
                     .agg(F.count("*").alias("n"), F.sum("evidence").alias("good")), "places")
     hosts = places.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     base, host_weight = _prior(hosts, F.col("host_good"), F.col("host_n"))
-    _, path_weight = _prior(places, F.col("good"), F.col("n"))
+    path_weight = _weight_in_hosts(places)
     sites = (places.join(hosts.withColumnRenamed("host", "its host"), F.col("host").eqNullSafe(F.col("its host")))
-             .select(F.col("host").alias("site host"), F.col("path").alias("site path"), "n", "good", "host_n", "host_good"))
+             .select(*[F.col(c).alias(f"site {c}") for c in ("host", "path", "n", "good", "host_n", "host_good")]))
 
     own = F.col("evidence")
-    from_host = (host_weight * base + F.col("host_good") - own) / (host_weight + F.col("host_n") - 1)
-    site = (path_weight * from_host + F.col("good") - own) / (path_weight + F.col("n") - 1)
+    from_host = (host_weight * base + F.col("site host_good") - own) / (host_weight + F.col("site host_n") - 1)
+    site = (path_weight * from_host + F.col("site good") - own) / (path_weight + F.col("site n") - 1)
     return (judged.join(sites, F.col(host).eqNullSafe(F.col("site host")) & F.col(path).eqNullSafe(F.col("site path")), "left")
             .withColumn("site_quality", F.when(own > 0, F.least(F.greatest(site, F.lit(0.001)), F.lit(0.999))))
             .withColumn("quality_score", F.when(own > 0, odds_of(own, F.col("site_quality"), base)).otherwise(0.0))
@@ -139,3 +139,18 @@ def _prior(groups: DataFrame, good: Column, n: Column) -> tuple[float, float]:
     base = min(0.999, max(0.001, total / count))
     between = (row[2] - total * total / count) - base * (1 - base) * (row[3] - 1)
     return base, float(min(1e6, max(1.0, base * (1 - base) * count / between if between > 0 else 1e6)))
+
+
+def _weight_in_hosts(places: DataFrame) -> float:
+    """The weight, in documents, of a host's rate as the prior of its paths: the less the paths of one host
+    differ from each other, the higher. How much hosts differ doesn't count."""
+    rate = F.col("good") / F.col("n")
+    hosts = (places.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count("*").alias("paths"),
+                                        F.sum(F.col("good") * F.col("good") / F.col("n")).alias("squares")).filter("paths > 1"))
+    noise = rate * (1 - rate)
+    row = hosts.agg(F.sum(noise * F.col("n")), F.sum(F.col("squares") - F.col("good") * rate),
+                    F.sum(noise * (F.col("paths") - 1))).first()
+    if not row[0]:
+        return 1.0
+    between = row[1] - row[2]
+    return float(min(1e6, max(1.0, row[0] / between if between > 0 else 1e6)))

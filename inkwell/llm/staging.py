@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a new local one only where none is set, which
-    suits a single machine."""
+    """The folder in ``spark.checkpoint.dir``, which all executors can reach."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="inkwell-")
-        spark.sparkContext.setCheckpointDir(folder)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
     return folder.rstrip("/")
 
 

@@ -39,3 +39,11 @@ def test_texts_stay_where_no_language_is_given(spark):
     got = corpus_pipeline.known_languages(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(r.text for r in got.collect()) == ["plain words", "é", "日本語"]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
+def test_a_corpus_without_rows(spark, tmp_path):
+    for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+                         ("labels", "doc_id long, quality int, toxic int")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from inkwell.llm.language import fit_language_model, with_language
-from inkwell.llm.quality import fit_text_classifier, with_site_quality
+from inkwell.llm.quality import _weight_in_hosts, fit_text_classifier, with_site_quality
 
 SYLLABLES = {"aa": ["ka", "to", "ri", "ne", "lo"], "bb": ["sch", "ung", "ver", "eit", "ö"], "cc": ["eau", "è", "qu", "tion", "les"]}
 
@@ -31,7 +31,7 @@ def test_languages_of_unseen_texts(texts):
 
 
 def test_texts_without_a_language(spark, texts):
-    rows = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 % 7", "x")], "doc_id long, text string, score string")
+    rows = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12² ½ ① Ⅷ %", "x")], "doc_id long, text string, score string")
     for model in (fit_language_model(texts), fit_language_model(rows.selectExpr("doc_id", "text", "string(null) as lang"))):
         assert [(r.lang_pred, r.score, r.lang_accepted) for r in with_language(rows, model).collect()] == [("und", 0.0, False)] * 3
 
@@ -63,6 +63,22 @@ def test_small_sites_lean_on_larger_ones(spark):
     assert len(got) == len(rows)
 
 
+def test_paths_lean_on_their_host_where_its_paths_agree(spark):
+    """How much hosts differ tells nothing about the paths in one of them."""
+    def places(*rates):
+        return spark.createDataFrame([(host, f"p{k}", 50, 50 * rate) for host, own in enumerate(rates) for k, rate in enumerate(own)],
+                                     "host int, path string, n long, good double")
+    assert _weight_in_hosts(places([0.9] * 20, [0.1] * 20)) == 1e6
+    assert _weight_in_hosts(places([0.9, 0.1] * 10, [0.1, 0.9] * 10)) < 3
+    assert _weight_in_hosts(places([0.9], [0.1])) == 1.0
+
+
+def test_columns_with_names_of_counts_stay(spark):
+    rows = spark.createDataFrame([("0.9", "h", "p", 1, 2, 3)] * 3, "text string, source string, lang string, n int, good int, host_n int")
+    got = with_site_quality(rows, given()).collect()
+    assert [(r.n, r.good, r.host_n, r.quality_kept) for r in got] == [(1, 2, 3, True)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, evidence string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
