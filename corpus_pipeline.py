@@ -42,11 +42,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     nobody's copy and all stay.
     """
     known = F.col("doc_id").isNotNull()
-    rows = staged(docs.withColumn("row", F.when(known, F.monotonically_increasing_id())), "rows")
-    found = near_duplicates(rows, "row").join(rows.filter(known).select("row", "doc_id"), "row")
-    first = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint", "row")).alias("first"))
-             .select("first.row"))
-    return rows.join(first, "row", "left_semi").unionByName(rows.filter(~known)).select(docs.columns)
+    rows = staged(docs.withColumn("row number", F.when(known, F.monotonically_increasing_id())), "rows")
+    found = near_duplicates(rows, "row number").join(rows.filter(known).select("row number", "doc_id"), "row number")
+    first = (found.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint", "row number")).alias("first"))
+             .select(F.col("first")["row number"].alias("row number")))
+    return rows.join(first, "row number", "left_semi").unionByName(rows.filter(~known)).select(docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
