@@ -17,25 +17,30 @@ from __future__ import annotations
 import contextvars
 import datetime as dt
 import functools
-import time
-import uuid
+import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import (
-    analytics, audit, basket, breakdown, cleaning, enrich, incremental, measures, quality, reports, views,
+    analytics, audit, basket, breakdown, cleaning, enrich, incremental, measures, quality, reports, star, views,
+    windows, worklists,
 )
-from inkwell.plans import forecast, planning
+from inkwell.operators.windows import reliable_checkpoint
+from inkwell.plans import forecast, models, planning
 from inkwell.sources import landing, payloads
 from inkwell.sources.catalog import Sources
-from inkwell.sources.tables import current_version, output_dir, table_path, write_table
+from inkwell.sources.tables import (
+    code_digest, current_version, new_version, output_dir, table_path, write_table,
+)
 
 AS_OF = dt.date(2026, 6, 30)
 # The day that ages, tenures and recency are measured on; a full refresh may set another.
 _as_of: contextvars.ContextVar[dt.date] = contextvars.ContextVar("inkwell_as_of", default=AS_OF)
 
+# The time that forecasts are stamped with; by default that of the call.
+_run_time: contextvars.ContextVar[dt.datetime | None] = contextvars.ContextVar("inkwell_run_time", default=None)
+
 # The sources of a running full refresh, so its stages share the tables already written.
 _ACTIVE: contextvars.ContextVar[Sources | None] = contextvars.ContextVar("inkwell_sources",
                                                                           default=None)
@@ -48,32 +53,38 @@ def _src(spark: SparkSession, folder: str) -> Sources:
     return Sources(spark, folder)
 
 
-def store(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
+def store(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame, made_from: str = "") -> DataFrame:
     """Write ``df`` as a new version of the table ``<output_dir>/<layer>/<name>`` and read it back.
 
     The newest complete version is the table. Earlier ones stay, so a result that was handed
-    out before can still be read, also while two jobs write the same table.
+    out before can still be read, also while two jobs write the same table. ``made_from`` is the fingerprint of its
+    input, by which :func:`current` finds it.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = write_table(df, f"{output_dir(spark, folder)}/{layer}/{name}", version)
-    stored = spark.read.parquet(path)
-    active = _ACTIVE.get()
-    if active is not None and active.folder == folder and name in cleaning.REQUIRED_COLUMNS:
-        active._cache[name] = stored
-    return stored
+    return spark.read.parquet(write_table(df, f"{output_dir(spark, folder)}/{layer}/{name}", new_version(made_from)))
 
 
-def stored(layer: str):
-    """Make a job write its result as table ``<layer>/<job name>`` and return the stored table."""
+def stored(layer: str, *inputs: str):
+    """Make a job write its result as table ``<layer>/<job name>`` and return the stored table.
+    ``inputs`` are the cleaned tables that it is made from."""
     def wrap(fn):
+        def made_from(spark: SparkSession, folder: str) -> str:
+            code = code_digest(analytics, forecast, models, windows)
+            return _src(spark, folder).fingerprint_of(inputs, f"{code} {_as_of.get()}") if inputs else ""
+
         @functools.wraps(fn)
         def job(spark: SparkSession, folder: str) -> DataFrame:
-            return store(spark, folder, layer, fn.__name__, fn(spark, folder))
-        job.layer = layer
+            return store(spark, folder, layer, fn.__name__, fn(spark, folder), made_from(spark, folder))
+        job.layer, job.made_from = layer, made_from
         return job
     return wrap
 
 
+def current(job, spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of a job if it was made from the present input, else the job's new result."""
+    path = _src(spark, folder).version_of(job.layer, job.__name__, job.made_from(spark, folder))
+    return spark.read.parquet(path) if path else job(spark, folder)
+
+
 # ---- raw load and cleaning ------------------------------------------------------------------
 
 def _landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -82,14 +93,33 @@ def _landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     land, recs = s.landing, s.csv_records
     made = {name: store(spark, folder, "raw", name, landing.landed_table(land, name, records=recs))
             for name in landing.LANDED_CSV_SCHEMAS}
-    for name, schema in landing.undeclared_schemas(recs).items():
-        made[name] = store(spark, folder, "raw", name,
-                           landing.landed_table(land, name, schema, records=recs))
+    undeclared = ~F.regexp_extract("path", r"(?i)([^/]*)\.csv$", 1).isin(*landing.LANDED_CSV_SCHEMAS)
+    made |= _inferred_tables(spark, folder, landing.inferred_columns(land, recs).filter(undeclared))
     made["quarantine"] = store(spark, folder, "raw", "quarantine",
                                landing.quarantine(land, records=recs))
     return made
 
 
+def _inferred_tables(spark: SparkSession, folder: str, columns: DataFrame) -> dict[str, DataFrame]:
+    """Write one typed table per file of ``columns``, named by the file's path. One row for each header column
+    reaches the driver."""
+    files: dict[str, list] = {}
+    for path, *column in columns.select("path", "position", "column_name", "column_type").collect():
+        files.setdefault(path, []).append(tuple(column))
+    names = {path: re.sub(r"\W+", "_", path[:-4]).strip("_") for path in files}
+    return {names[path]: store(spark, folder, "raw", names[path], landing.inferred_table(
+        _src(spark, folder).csv_records, path, found)) for path, found in sorted(files.items())}
+
+
+def load_undeclared_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one table per landed CSV file with the types that its values have; return each
+    file's columns with their types and numbers of filled values."""
+    s = _src(spark, folder)
+    columns = reliable_checkpoint(landing.inferred_columns(s.landing, s.csv_records))
+    _inferred_tables(spark, folder, columns)
+    return columns
+
+
 def load_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one typed raw table per landed CSV file and a quarantine table of corrupt
     records (with their raw text); return good, empty and corrupt counts per file."""
@@ -100,7 +130,7 @@ def load_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return store(spark, folder, "clean", name, _src(spark, folder).clean(name))
+        return _src(spark, folder).clean_again(name)
     job.__name__ = name
     job.__doc__ = f"The cleaned table ``{name}``, written to the clean layer."
     job.layer = "clean"
@@ -140,9 +170,8 @@ def reconcile_order_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_column_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    s = _src(spark, folder)
-    tables = {n: s.clean(n) for n in cleaning.REQUIRED_COLUMNS}
-    return quality.required_column_nulls(tables, cleaning.REQUIRED_COLUMNS)
+    """NULLs in each required column of each cleaned table, as counted while it was written."""
+    return quality.observed_nulls(_src(spark, folder).observed_counts(CLEANED_TABLES))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,38 +179,20 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     required columns, amount mismatches and the drop rate, written to the check layer.
     Violations are reported; no table is failed or filtered for them.
 
-    Inside a full refresh the cleaned tables are the ones already written. Alone, they are
-    persisted while the report is written, so each is cleaned once for all the checks,
-    and released afterwards.
+    The cleaned tables aren't read: their counts were taken while they were written.
     """
     s = _src(spark, folder)
-    cleaned = {n: s.clean(n) for n in CLEANED_TABLES}
-    held = []
-    if _ACTIVE.get() is not s:
-        held = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in cleaned.values()]
-        cleaned = dict(zip(cleaned, held))
-    try:
-        return store(spark, folder, "check", "quality_report",
-                     _quality_report(s, s.csv_records, cleaned))
-    finally:
-        for df in held:
-            df.unpersist()
-
-
-def _quality_report(s: Sources, recs: DataFrame, cleaned: dict[str, DataFrame]) -> DataFrame:
-    landed = {name: file_name for name, (file_name, _) in cleaning.LANDED_DIMENSIONS.items()}
-    raws = {name: (recs.filter(F.col("table_name") == landed[name]) if name in landed
-                   else s.raw(cleaning.RAW_CLEANERS[name][0])) for name in CLEANED_TABLES}
-    file_to_table = F.create_map(*[x for n, f in landed.items() for x in (F.lit(f), F.lit(n))])
-    kinds = recs.groupBy(file_to_table[F.col("table_name")].alias("table_name")).agg(
-        F.count_if(F.col("kind") == "corrupt").alias("corrupt_rows"),
+    observed = s.observed_counts(CLEANED_TABLES)
+    landed = {file_name: name for name, (file_name, _) in cleaning.LANDED_DIMENSIONS.items() if not s.is_stored(file_name)}
+    raws = {name: s.raw(cleaning.RAW_CLEANERS[name][0] if name in cleaning.RAW_CLEANERS else cleaning.LANDED_DIMENSIONS[name][0])
+            for name in CLEANED_TABLES if name not in landed.values()}
+    table = F.create_map(*[F.lit(x) for pair in landed.items() for x in pair]) if landed else F.lit(None)
+    kinds = s.csv_records.withColumn("table_name", table[F.col("table_name")] if landed else table).filter(
+        "table_name is not null").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("kind") == "corrupt").alias("corrupt_rows"),
         F.count_if(F.col("kind") == "empty").alias("empty_rows"))
-    counts = quality.table_counts_all(raws, cleaned, kinds)
-    nulls = quality.required_column_nulls(cleaned, cleaning.REQUIRED_COLUMNS)
-    mism = quality.reconcile_order_amounts(cleaned["clean_orders"]).agg(
-        F.count_if(F.col("status") == "MISMATCH").alias("mismatches")).select(
-        F.lit("clean_orders").alias("table_name"), "mismatches")
-    return quality.quality_report(counts, nulls, mism)
+    return store(spark, folder, "check", "quality_report",
+                 quality.quality_report(quality.table_counts(raws, kinds, observed)))
 
 
 def audited_rows(spark: SparkSession, folder: str, ingested_at: dt.datetime | None = None) -> DataFrame:
@@ -264,14 +275,14 @@ def product_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_analytics(s.books, s.orders, s.returns)
 
 
-@stored("curated")
+@stored("curated", "clean_customers", "clean_orders", "clean_returns")
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return analytics.customer_lifetime(s.customers, s.orders, s.returns, _as_of.get())
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rfm_segments(customer_lifetime(spark, folder))
+    return analytics.rfm_segments(current(customer_lifetime, spark, folder))
 
 
 @stored("curated")
@@ -299,8 +310,7 @@ def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
 @stored("curated")
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    life = analytics.customer_lifetime(s.customers, s.orders, s.returns, _as_of.get())
-    return analytics.sales_fact(s.orders, s.books, s.customers, life)
+    return analytics.sales_fact(s.orders, s.books, s.customers, current(customer_lifetime, spark, folder))
 
 
 @stored("curated")
@@ -325,6 +335,11 @@ def co_purchase_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return basket.co_purchase_affinity(s.orders, s.books)
 
 
+def book_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return basket.book_recommendations(s.orders, s.books)
+
+
 @stored("curated")
 def monthly_channel_trends(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_channel_trends(_src(spark, folder).orders)
@@ -460,6 +475,25 @@ def measure_breakdown(spark: SparkSession, folder: str, by: tuple[str, ...] = ("
                                        {"year": [2025]} if filters is None else filters)
 
 
+def company_breakdown(spark: SparkSession, folder: str, by: tuple[str, ...] = ("Genre",),
+                      filters: dict[str, list] | None = None) -> DataFrame:
+    """Finance, stock, pay and staff measures by any attributes under any filters; by default those
+    of 2025 by genre."""
+    s = _src(spark, folder)
+    return star.company_breakdown(s.ledger, s.accounts, s.inventory, s.payroll, s.employees, s.books, by,
+                                  {"year": [2025]} if filters is None else filters)
+
+
+def reorder_list(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return worklists.reorder_list(s.inventory, s.orders)
+
+
+def verify_returns(spark: SparkSession, folder: str) -> DataFrame:
+    s = _src(spark, folder)
+    return worklists.verify_returns(s.returns, s.orders)
+
+
 def author_royalties(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
     return breakdown.author_royalties(s.authors, s.books, s.orders, s.returns, s.ledger, s.accounts)
@@ -617,33 +651,38 @@ def backtest_mape(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.backtest(_channel_series(spark, folder), ["Channel"], "revenue")
 
 
-@stored("forecast")
+def _stamped(table: DataFrame) -> DataFrame:
+    """``table`` with the time of the run that made it."""
+    return table.withColumn("generated_at", F.lit(_run_time.get() or dt.datetime.now(dt.timezone.utc)))
+
+
+@stored("forecast", "clean_orders")
 def forecast_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.forecast_sales(_src(spark, folder).orders)
+    return _stamped(forecast.forecast_sales(_src(spark, folder).orders))
 
 
-@stored("forecast")
+@stored("forecast", "clean_orders", "clean_books")
 def forecast_genre_demand(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return forecast.forecast_genre_demand(s.orders, s.books)
+    return _stamped(forecast.forecast_genre_demand(s.orders, s.books))
 
 
-@stored("forecast")
+@stored("forecast", "clean_ledger", "clean_accounts")
 def forecast_financial(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return forecast.forecast_financial(s.ledger, s.accounts)
+    return _stamped(forecast.forecast_financial(s.ledger, s.accounts))
 
 
-@stored("forecast")
+@stored("forecast", "clean_orders", "clean_inventory")
 def forecast_stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return forecast.forecast_stock_cover(s.orders, s.inventory)
+    return _stamped(forecast.forecast_stock_cover(s.orders, s.inventory))
 
 
-@stored("forecast")
+@stored("forecast", "clean_recruitment", "clean_payroll")
 def forecast_workforce(spark: SparkSession, folder: str) -> DataFrame:
     s = _src(spark, folder)
-    return forecast.forecast_workforce(s.recruitment, s.payroll)
+    return _stamped(forecast.forecast_workforce(s.recruitment, s.payroll))
 
 
 FORECAST_JOBS = {
@@ -654,7 +693,8 @@ FORECAST_JOBS = {
 
 
 def _forecast_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: job(spark, folder) for name, job in FORECAST_JOBS.items()}
+    """The five forecast tables, fitted anew only where their input has changed."""
+    return {name: current(job, spark, folder) for name, job in FORECAST_JOBS.items()}
 
 
 def forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -718,7 +758,7 @@ def scenario_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return planning.plan_vs_forecast(plan_revenue(spark, folder), forecast_sales(spark, folder))
+    return planning.plan_vs_forecast(plan_revenue(spark, folder), current(forecast_sales, spark, folder))
 
 
 def plan_vs_budget(spark: SparkSession, folder: str) -> DataFrame:
@@ -804,7 +844,7 @@ def promote_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((table, None, "created_empty", 0))
             continue
         if source.startswith("clean_"):
-            src = store(spark, folder, "clean", source, _src(spark, folder).clean(source))
+            src = _src(spark, folder).clean(source)
         else:
             src = lookups[source](spark, folder)
         copied = store(spark, folder, "curated", table, src)
@@ -850,8 +890,9 @@ def _declared_columns(spark: SparkSession, name: str) -> list[str]:
         _ACTIVE.reset(token)
 
 
-def stored_table_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Health and schema of every table the reports need, as now stored; stores the result."""
+def table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Health and schema of every table the reports need, as now stored; stores the result. Tables that
+    no run has written are reported as missing."""
     tables = {}
     for key, name in REPORT_TABLES.items():
         layer = globals()[name].layer
@@ -860,18 +901,6 @@ def stored_table_health(spark: SparkSession, folder: str) -> DataFrame:
     return store(spark, folder, "check", "table_health", quality.table_health(spark, tables))
 
 
-def table_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the tables that the reports need, as far as their inputs exist, and check each."""
-    token = _ACTIVE.set(Sources(spark, folder))
-    try:
-        for name in REPORT_TABLES.values():
-            if not _missing(spark, folder, _NEEDS.get(name) or _inputs(name)):
-                globals()[name](spark, folder)
-    finally:
-        _ACTIVE.reset(token)
-    return stored_table_health(spark, folder)
-
-
 def _stages():
     """(stage, table, job) in run order; every job writes its own table."""
     clean = [("clean", n, globals()[n]) for n in CLEANED_TABLES]
@@ -893,12 +922,12 @@ def _stages():
                ("check", "forecast_validation", forecast_validation),
                ("check", "orphan_checks", orphan_checks),
                ("check", "required_column_nulls", required_column_nulls),
-               ("check", "table_health", stored_table_health)])
+               ("check", "table_health", table_health)])
 
 
 # Raw tables each stage's jobs need beyond the cleaned tables' own inputs.
 _NEEDS = {
-    "load_landing_csv": ("landing_files",), "table_health": ("landing_files",),
+    "load_landing_csv": ("landing_files",), "table_health": (),
     "convert_ledger_currency": ("ledger_entries", "landing_files"),
     "convert_order_currency": ("book_orders", "trade_customers", "landing_files"),
     "date_dimension": ("landing_files",),
@@ -933,9 +962,10 @@ _NEEDS = {
 }
 
 
-def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                 run_time: dt.datetime | None = None) -> DataFrame:
     """Run the whole batch from landed files to curated, forecast and plan tables, with ages,
-    tenures and recency measured on ``as_of``.
+    tenures and recency measured on ``as_of``. Forecasts are stamped with ``run_time``, by default now.
 
     Stages run in order (raw, clean, enrich, curated, forecast, plan, check); every table
     gets a new version that replaces the last, so a rerun, or a restart after a stop, gives the
@@ -945,10 +975,11 @@ def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Da
     """
     sources = Sources(spark, folder)
     token, day = _ACTIVE.set(sources), _as_of.set(as_of)
+    stamp = _run_time.set(run_time or dt.datetime.now(dt.timezone.utc))
     rows = []
     try:
         for stage, name, job in _stages():
-            needs = _NEEDS.get(name) or _inputs(name)
+            needs = _NEEDS[name] if name in _NEEDS else _inputs(name)
             if _missing(spark, folder, needs):
                 rows.append((stage, name, None, "skipped"))
                 continue
@@ -964,5 +995,6 @@ def full_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Da
     finally:
         _ACTIVE.reset(token)
         _as_of.reset(day)
+        _run_time.reset(stamp)
     return spark.createDataFrame(
         rows, "stage string, table_name string, rows bigint, status string")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import bands, date_key, month_start, pct, round_half_up
-from inkwell.operators.windows import dense_rank_by, ntile_by, running_by_group
+from inkwell.operators.joins import join_by_key
+from inkwell.operators.windows import dense_rank_by, in_ranges, ntile_by, running_by_group, running_in_ranges
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
@@ -25,7 +26,7 @@ def product_analytics(books: DataFrame, orders: DataFrame, returns: DataFrame) -
     sales = orders.groupBy("BookID").agg(
         F.sum("Quantity").alias("units"), F.sum("TotalAmount").alias("revenue"),
         F.count_distinct("CustomerID").alias("customers"),
-        F.count_distinct("OrderID").alias("orders"),
+        F.count("OrderID").alias("orders"),  # cleaned orders have one row per id
         F.avg("Discount").alias("avg_discount"), F.avg("Quantity").alias("avg_quantity"),
         F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
     )
@@ -64,9 +65,9 @@ def customer_lifetime(customers: DataFrame, orders: DataFrame, returns: DataFram
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per customer: lifetime revenue, orders, refunds, recency, value segment and status."""
     sales = orders.groupBy("CustomerID").agg(
-        F.sum("TotalAmount").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.sum("TotalAmount").alias("revenue"), F.count("OrderID").alias("orders"),
         F.sum("Quantity").alias("units"), F.count_distinct("BookID").alias("titles"),
-        F.count_distinct("Channel").alias("channels"), F.avg("TotalAmount").alias("avg_order"),
+        F.size(F.collect_set("Channel")).cast("long").alias("channels"), F.avg("TotalAmount").alias("avg_order"),
         F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
     )
     rets = returns.groupBy("CustomerID").agg(
@@ -183,7 +184,7 @@ def monthly_sales_summary(orders: DataFrame) -> DataFrame:
     lines = orders.filter(F.col("OrderDate").isNotNull()).withColumn(
         "month_start", month_start("OrderDate"))
     agg = lines.groupBy("month_start", "Channel", "BookID").agg(
-        F.count_distinct("OrderID").alias("orders"), F.sum("Quantity").alias("quantity"),
+        F.count("OrderID").alias("orders"), F.sum("Quantity").alias("quantity"),
         F.sum("TotalAmount").alias("revenue"), F.count_distinct("CustomerID").alias("customers"),
         F.avg("Discount").alias("avg_discount"), F.avg("TotalAmount").alias("avg_order_value"),
         F.avg("FulfillmentDays").alias("avg_fulfillment_days"),
@@ -251,7 +252,7 @@ def sales_fact(orders: DataFrame, books: DataFrame, customers: DataFrame,
     b = books.select("BookID", "Genre", "SubGenre", "ImprintName", "Format")
     c = customers.select("CustomerID", "CustomerType", "Region", "Country").join(
         lifetime.select("CustomerID", "value_segment"), "CustomerID", "left")
-    j = running.join(b, "BookID", "left").join(c, "CustomerID", "left")
+    j = join_by_key(running.join(b, "BookID", "left"), c, "CustomerID")
     return j.select(
         "OrderID", "OrderDate", "CustomerID", "BookID", "TotalAmount", "Genre", "SubGenre",
         "ImprintName", "Format", "CustomerType", "Region", "Country", "value_segment",
@@ -263,15 +264,13 @@ def finance_fact(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     order = [F.col("TransactionDate").asc_nulls_first(), F.col("TransactionID").asc_nulls_first()]
     base = ledger.select("TransactionID", "TransactionDate", "AccountID", "Amount", "FiscalYear",
                          "FiscalQuarter")
-    ytd = running_by_group(base, ["AccountID", "FiscalYear"], order, {"ytd_amount": "Amount"})
-    qtd = running_by_group(base.select("TransactionID", "TransactionDate", "AccountID", "Amount",
-                                       "FiscalYear", "FiscalQuarter"),
-                           ["AccountID", "FiscalYear", "FiscalQuarter"], order,
-                           {"qtd_amount": "Amount"}).select("TransactionID", "qtd_amount")
+    year = ["AccountID", "FiscalYear"]
+    ytd = running_in_ranges(in_ranges(base, year, order), year, order, {"ytd_amount": "Amount"})
+    both = running_in_ranges(ytd, [*year, "FiscalQuarter"], order, {"qtd_amount": "Amount"})
     acc = accounts.select("AccountID", F.col("AccountName").alias("account_name"),
                           F.col("AccountType").alias("pl_category"),
                           F.col("AccountCategory").alias("pl_sub_category"))
-    j = ytd.join(qtd, "TransactionID").join(acc, "AccountID", "left")
+    j = both.join(acc, "AccountID", "left")
     return j.select(
         "TransactionID", "TransactionDate", "AccountID", "Amount", "FiscalYear", "FiscalQuarter",
         "account_name", "pl_category", "pl_sub_category", F.abs("Amount").alias("abs_amount"),
@@ -288,7 +287,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """
     lines = orders.filter(F.col("OrderDate").isNotNull() & F.col("CustomerID").isNotNull())
     cm = lines.groupBy("CustomerID", month_start("OrderDate").alias("m")).agg(
-        F.sum("TotalAmount").alias("rev"), F.count_distinct("OrderID").alias("n"))
+        F.sum("TotalAmount").alias("rev"), F.count("OrderID").alias("n"))
     first = cm.groupBy("CustomerID").agg(F.min("m").alias("cohort_month"))
     cells = cm.join(first, "CustomerID").withColumn(
         "month_index", F.months_between("m", "cohort_month").cast("int"))
@@ -307,7 +306,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def daily_revenue(orders: DataFrame) -> DataFrame:
     lines = orders.filter(F.col("OrderDate").isNotNull())
     return lines.groupBy(F.col("OrderDate").alias("order_date")).agg(
-        F.sum("TotalAmount").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.sum("TotalAmount").alias("revenue"), F.count("OrderID").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"),
         F.count_distinct("BookID").alias("titles"))
 

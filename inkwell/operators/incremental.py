@@ -18,12 +18,20 @@ from inkwell.functions import month_start
 from inkwell.operators.cleaning import clean_order_lines, dedupe_keep_smallest
 from inkwell.sources.tables import RAW_SCHEMAS, empty_raw_table, stream_table
 
+NUMBERS = {"UnitPrice", "Discount", "TotalAmount"}
 MONEY = "decimal(38,8)"  # sums of changes cancel exactly in decimals
 
 
+NOT_FINITE = {"NaN", "Infinity", "-Infinity"}  # how numbers that JSON lacks are written
+
+
 def _place(row: str) -> list:
-    """A row in column order as Spark sorts it: NULL before any value."""
-    return [(value is not None, value) for value in json.loads(row).values()]
+    """A row in column order as Spark sorts it: NULL before any value, and NaN after any number."""
+    def place(name: str, value) -> tuple:
+        if name in NUMBERS and value in NOT_FINITE:
+            value = float(value)
+        return value is not None, value != value, 0 if value != value else value
+    return [place(*item) for item in json.loads(row).items()]
 
 
 def _revise(key, batches, state):

@@ -109,7 +109,7 @@ def order_channel_measures(orders: DataFrame) -> DataFrame:
     """Order counts, units, revenue, averages and revenue per channel, per calendar year."""
     ch = F.lower("Channel")
     agg = orders.groupBy(F.year("OrderDate").alias("year")).agg(
-        F.count_distinct("OrderID").alias("total_orders"), F.sum("Quantity").alias("units"),
+        F.count("OrderID").alias("total_orders"), F.sum("Quantity").alias("units"),
         F.sum("TotalAmount").alias("order_revenue"), F.avg("Discount").alias("avg_discount"),
         _sum_if(ch == "online", "TotalAmount").alias("online_revenue"),
         _sum_if(ch == "retail", "TotalAmount").alias("retail_revenue"),
@@ -157,7 +157,8 @@ def fulfillment_measures(orders: DataFrame, on_time_days: int = 7) -> DataFrame:
 
 def geographic_measures(customers: DataFrame, geography: DataFrame, orders: DataFrame,
                         home: str = HOME_COUNTRY) -> DataFrame:
-    """Domestic and international customers and revenue, countries and continents served."""
+    """Domestic and international customers and revenue, countries and continents served. A place
+    without a country is not at home: its customers are international."""
     place = customers.select("CustomerID", "GeoID").join(
         geography.select("GeoID", "Country", "Continent"), "GeoID")
     rev = orders.groupBy("CustomerID").agg(F.sum("TotalAmount").alias("_rev"))
@@ -252,14 +253,15 @@ def workforce_measures(employees: DataFrame, ledger: DataFrame, accounts: DataFr
 
 
 def payroll_measures(payroll: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Payroll cost and pay components per pay year, with cost per revenue dollar."""
+    """Payroll cost and pay components per pay year, with cost per revenue dollar. Pay without a date is a
+    row of its own, whose cost is compared with no revenue."""
     agg = payroll.groupBy(F.year("PayDate").alias("year")).agg(
         F.sum("NetPay").alias("total_payroll"), F.sum("BaseSalary").alias("total_base"),
         F.sum("Bonus").alias("total_bonus"), F.sum("Overtime").alias("total_overtime"),
         F.count_distinct("EmployeeID").alias("_paid"))
     rev = ledger_with_accounts(ledger, accounts).filter(F.col("_type") == "revenue").groupBy(
         F.year("TransactionDate").alias("year")).agg(F.sum("Amount").alias("_revenue"))
-    j = agg.join(rev, agg["year"].eqNullSafe(rev["year"]), "left").drop(rev["year"])
+    j = agg.join(rev, "year", "left")
     return j.select("year", "total_payroll", "total_base", "total_bonus", "total_overtime",
                     safe_div("total_base", "_paid").alias("avg_salary"),
                     safe_div("total_bonus", "total_base").alias("bonus_pct_of_base"),

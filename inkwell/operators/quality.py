@@ -9,39 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions import round_half_up
 
 
-def reconcile_order_amounts(orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """OK when the total is positive and quantity x price after discount is within
-    ``tolerance`` of it (bounds included); else MISMATCH."""
-    expected = F.col("Quantity") * F.col("UnitPrice") * (1 - F.coalesce("Discount", F.lit(0.0)))
-    total = F.col("TotalAmount")
-    ok = (total > 0) & (F.abs(F.col("expected_amount") - total) <= tolerance * total)
-    return orders.select("OrderID", "TotalAmount", expected.alias("expected_amount")).withColumn(
-        "status", F.when(F.coalesce(ok, F.lit(False)), "OK").otherwise("MISMATCH"))
+def expected_amount() -> Column:
+    return F.col("Quantity") * F.col("UnitPrice") * (1 - F.coalesce("Discount", F.lit(0.0)))
 
 
-def null_counts(df: DataFrame, table_name: str, required: list[str]) -> DataFrame:
-    """One row per required column with its NULL count; rows are not dropped."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
-    stacked = agg.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("null_count"))
-        for c in required])))
-    return stacked.select(F.lit(table_name).alias("table_name"), "column_name", "null_count")
+def amounts_agree(tolerance: float = 0.01) -> Column:
+    """Whether an order's total is positive and quantity x price after discount is within
+    ``tolerance`` of it (bounds included)."""
+    total = F.col("TotalAmount")
+    return F.coalesce((total > 0) & (F.abs(expected_amount() - total) <= tolerance * total), F.lit(False))
 
 
-def required_column_nulls(tables: Mapping[str, DataFrame],
-                          required: Mapping[str, list[str]]) -> DataFrame:
-    """NULL counts of every required column of every cleaned table."""
-    parts = [null_counts(tables[name], name, cols) for name, cols in required.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def reconcile_order_amounts(orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each order's total and expected amount, with OK where they agree and MISMATCH elsewhere."""
+    return orders.select("OrderID", "TotalAmount", expected_amount().alias("expected_amount"),
+                         F.when(amounts_agree(tolerance), "OK").otherwise("MISMATCH").alias("status"))
 
 
 def orphan_checks(orders: DataFrame, books: DataFrame, customers: DataFrame,
@@ -77,48 +65,49 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def table_counts_all(raws: Mapping[str, DataFrame], cleans: Mapping[str, DataFrame],
-                     csv_kinds: DataFrame | None = None) -> DataFrame:
-    """raw_rows, corrupt_rows, empty_rows and clean_rows of many tables in one plan.
+OBSERVED = "table_name string, measure string, value long"
+
+
+def observed_checks(name: str, required: list[str]) -> list[Column]:
+    """What to count in a cleaned table while it is written: its rows, NULLs in each required
+    column and, for orders, amounts that don't agree."""
+    checks = [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in required]]
+    return checks + ([F.count_if(~amounts_agree()).alias("mismatches")] if name == "clean_orders" else [])
+
+
+def observed_nulls(observed: DataFrame) -> DataFrame:
+    """The NULL counts among what was observed, one row per required column."""
+    return observed.filter(F.col("measure").startswith("null ")).select(
+        "table_name", F.substring("measure", 6, 1000).alias("column_name"), F.col("value").alias("null_count"))
+
+
+def table_counts(raws: Mapping[str, DataFrame], csv_kinds: DataFrame, observed: DataFrame) -> DataFrame:
+    """Raw, corrupt, empty and clean rows, NULL violations and mismatches of each table.
 
-    ``raws`` and ``cleans`` map a table name to its raw input (for a landed file, all its
-    records) and its cleaned table; ``csv_kinds`` has (table_name, corrupt_rows,
-    empty_rows) for tables that come from landed files. The counts are stacked aggregates
-    joined on the table name, so every table is counted in the same job.
+    ``raws`` maps a table to its raw input; for Parquet files, Spark takes the number of rows from their footers.
+    ``csv_kinds`` has the ``raw_rows, corrupt_rows, empty_rows`` of tables that come from landed
+    files, and ``observed`` what was counted while the cleaned tables were written.
     """
-    def counted(tables: Mapping[str, DataFrame], col_name: str) -> DataFrame:
-        return _stack([df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias(col_name))
-                       for n, df in tables.items()])
-
-    out = counted(raws, "raw_rows").join(counted(cleans, "clean_rows"), "table_name", "left")
-    if csv_kinds is not None:
-        out = out.join(csv_kinds, "table_name", "left")
-    else:
-        out = out.withColumns({"corrupt_rows": F.lit(None), "empty_rows": F.lit(None)})
     zero = F.lit(0).cast("long")
-    return out.select(
-        "table_name", F.col("raw_rows").cast("long"),
-        F.coalesce(F.col("corrupt_rows").cast("long"), zero).alias("corrupt_rows"),
-        F.coalesce(F.col("empty_rows").cast("long"), zero).alias("empty_rows"),
-        F.coalesce(F.col("clean_rows").cast("long"), zero).alias("clean_rows"))
+    counted = [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("raw_rows"), zero.alias("corrupt_rows"),
+                      zero.alias("empty_rows")) for n, df in raws.items()]
+    kinds = csv_kinds.select("table_name", "raw_rows", "corrupt_rows", "empty_rows")
+    found = observed.groupBy("table_name").agg(
+        F.max(F.when(F.col("measure") == "rows", F.col("value"))).alias("clean_rows"),
+        F.coalesce(F.sum(F.when(F.col("measure").startswith("null "), F.col("value"))), zero).alias("null_violations"),
+        F.coalesce(F.max(F.when(F.col("measure") == "mismatches", F.col("value"))), zero).alias("mismatches"))
+    return found.join(_stack([kinds, *counted]), "table_name", "left").fillna(0)
 
 
-def quality_report(counts: DataFrame, nulls: DataFrame, mismatches: DataFrame) -> DataFrame:
+def quality_report(counts: DataFrame) -> DataFrame:
     """Per cleaned table: raw, corrupt, repeated, clean rows, NULL violations, mismatches and
-    the drop rate. ``mismatches`` has (table_name, mismatches)."""
-    nv = nulls.groupBy("table_name").agg(F.sum("null_count").alias("null_violations"))
-    j = counts.join(nv, "table_name", "left").join(mismatches, "table_name", "left")
+    the drop rate, from :func:`table_counts`."""
     raw, clean = F.col("raw_rows"), F.col("clean_rows")
-    return j.select(
-        "table_name", raw.cast("long").alias("raw_rows"),
-        F.col("corrupt_rows").cast("long"),
-        (raw - clean - F.col("corrupt_rows") - F.col("empty_rows")).cast("long").alias(
-            "duplicate_rows"),
-        clean.cast("long").alias("clean_rows"),
-        F.coalesce("null_violations", F.lit(0)).cast("long").alias("null_violations"),
-        F.coalesce("mismatches", F.lit(0)).cast("long").alias("mismatches"),
-        round_half_up(100.0 * (raw - clean) / F.greatest(raw, F.lit(1)), 2).alias(
-            "drop_rate_pct"))
+    return counts.select(
+        "table_name", "raw_rows", "corrupt_rows",
+        (raw - clean - F.col("corrupt_rows") - F.col("empty_rows")).alias("duplicate_rows"),
+        "clean_rows", "null_violations", "mismatches",
+        round_half_up(100.0 * (raw - clean) / F.greatest(raw, F.lit(1)), 2).alias("drop_rate_pct"))
 
 
 def table_health(spark: SparkSession, tables: Mapping[tuple[str, str], tuple[DataFrame | None, list[str]]],

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import month_start, round_half_up, safe_div, year_quarter
+from inkwell.operators.joins import join_by_key
 from inkwell.operators.measures import COGS, HOME_COUNTRY, ledger_with_accounts
 from inkwell.operators.views import full_name
 from inkwell.operators.windows import running_by_group
@@ -175,7 +176,7 @@ def revenue_by_quarter_genre(orders: DataFrame, books: DataFrame) -> DataFrame:
     per_book = orders.filter(F.col("OrderDate").isNotNull()).groupBy(
         year_quarter("OrderDate").alias("year_quarter"), "BookID").agg(
         F.sum("TotalAmount").alias("revenue"), F.sum("Quantity").alias("units"),
-        F.count_distinct("OrderID").alias("orders"))
+        F.count("OrderID").alias("orders"))
     j = per_book.join(books.select("BookID", "Genre"), "BookID", "left")
     return j.groupBy("year_quarter", "Genre").agg(
         F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
@@ -214,7 +215,7 @@ def region_row_filter(orders: DataFrame, customers: DataFrame,
     wanted = [r.strip().lower() for r in regions]
     cust = customers.select("CustomerID", "Region").filter(
         F.lower(F.trim("Region")).isin(*wanted) if wanted else F.lit(False))
-    j = orders.join(cust, "CustomerID")
+    j = join_by_key(orders, cust, "CustomerID", "inner")
     return j.select("OrderID", "CustomerID", "Region", "OrderDate", "TotalAmount")
 
 
@@ -253,7 +254,7 @@ def top_customers(orders: DataFrame, customers: DataFrame, geography: DataFrame,
     broken by CustomerID.
     """
     per_customer = orders.filter(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(
-        F.sum("TotalAmount").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.sum("TotalAmount").alias("revenue"), F.count("OrderID").alias("orders"),
         F.avg("Discount").alias("avg_discount"))
     place = customers.select("CustomerID", "CustomerName", "CustomerType", "Region",
                              "GeoID").join(
@@ -270,11 +271,11 @@ def top_customers(orders: DataFrame, customers: DataFrame, geography: DataFrame,
                          "avg_discount")
 
 
-def _orders_per_customer_order(orders: DataFrame, *keys: F.Column) -> DataFrame:
-    """Order revenue per customer, order and ``keys``: one row per order, so a customer
-    with many lines is one small row per order when it meets the customer table."""
-    return orders.filter(F.col("CustomerID").isNotNull()).groupBy(
-        "CustomerID", "OrderID", *keys).agg(F.sum("TotalAmount").alias("_revenue"))
+def _orders_per_customer(orders: DataFrame, *keys: F.Column) -> DataFrame:
+    """Revenue and number of orders per customer and ``keys``, so that a customer with very many orders is
+    a few rows when it meets the customer table. Cleaned orders have one row per id."""
+    return orders.filter(F.col("CustomerID").isNotNull()).groupBy("CustomerID", *keys).agg(
+        F.sum("TotalAmount").alias("_revenue"), F.count("OrderID").alias("_orders"))
 
 
 def customer_type_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -284,13 +285,13 @@ def customer_type_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Lines without a date or customer are left out; a customer missing from the customer
     table, or without a type, counts under ``Unknown``.
     """
-    per_order = _orders_per_customer_order(
+    per_customer = _orders_per_customer(
         orders.filter(F.col("OrderDate").isNotNull()),
         month_start("OrderDate").alias("month_start"))
-    typed = per_order.join(customers.select("CustomerID", "CustomerType"), "CustomerID", "left")
+    typed = per_customer.join(customers.select("CustomerID", "CustomerType"), "CustomerID", "left")
     ctype = F.coalesce(F.col("CustomerType"), F.lit("Unknown")).alias("CustomerType")
     return typed.groupBy(ctype, "month_start").agg(
-        F.sum("_revenue").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.sum("_revenue").alias("revenue"), F.sum("_orders").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"))
 
 
@@ -303,15 +304,15 @@ def continent_revenue(orders: DataFrame, customers: DataFrame,
     A customer without a known place counts under continent and country ``Unknown``; a
     customer without a type under type ``Unknown``.
     """
-    per_order = _orders_per_customer_order(orders)
+    per_customer = _orders_per_customer(orders)
     place = customers.select("CustomerID", "CustomerType", "GeoID").join(
         geography.select("GeoID", "Continent", "Country"), "GeoID", "left").drop("GeoID")
-    j = per_order.join(place, "CustomerID", "left")
+    j = per_customer.join(place, "CustomerID", "left")
     unknown = F.lit("Unknown")
     keys = [F.coalesce(F.col(c), unknown).alias(c)
             for c in ("Continent", "Country", "CustomerType")]
     by_country = j.groupBy(*keys).agg(
-        F.sum("_revenue").alias("revenue"), F.count_distinct("OrderID").alias("orders"),
+        F.sum("_revenue").alias("revenue"), F.sum("_orders").alias("orders"),
         F.count_distinct("CustomerID").alias("customers"))
     w = Window.partitionBy("Continent", "CustomerType")  # one row per country in the frame
     return by_country.withColumn("continent_type_revenue", F.sum("revenue").over(w)).withColumn(

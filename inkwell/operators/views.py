@@ -73,7 +73,7 @@ def inventory_health(inventory: DataFrame, books: DataFrame, warehouses: DataFra
 def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with distinct orders and titles, units, revenue and order dates."""
     agg = orders.groupBy("CustomerID").agg(
-        F.count_distinct("OrderID").alias("orders"), F.sum("Quantity").alias("units"),
+        F.count("OrderID").alias("orders"), F.sum("Quantity").alias("units"),
         F.sum("TotalAmount").alias("revenue"), F.avg("Discount").alias("avg_discount"),
         F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
         F.count_distinct("BookID").alias("titles"))
@@ -103,7 +103,7 @@ def geographic_sales(geography: DataFrame, customers: DataFrame, orders: DataFra
     """Orders, units and revenue by place and customer, keeping customers without orders."""
     per_cust = orders.groupBy("CustomerID").agg(
         F.sum("Quantity").alias("units"),
-        F.sum("TotalAmount").alias("revenue"), F.count(F.lit(1)).alias("_lines"))
+        F.sum("TotalAmount").alias("revenue"), F.count("OrderID").alias("_lines"))
     places = customers.select("CustomerID", "CustomerName", "CustomerType", "GeoID").join(
         geography.select("GeoID", "Country", "Continent", "Region", "City", "Latitude",
                          "Longitude"), "GeoID")
@@ -124,7 +124,7 @@ def sales_by_region(geography: DataFrame, customers: DataFrame, orders: DataFram
     """
     lines = orders.filter(F.col("OrderStatus").isin("Delivered", "Shipped"))
     per_cust = lines.groupBy("CustomerID").agg(
-        F.count_distinct("OrderID").alias("_orders"), F.sum("TotalAmount").alias("_revenue"),
+        F.count("OrderID").alias("_orders"), F.sum("TotalAmount").alias("_revenue"),
         F.sum("Quantity").alias("_units"), F.sum("Discount").alias("_disc_sum"),
         F.count("Discount").alias("_disc_n"))
     place = customers.select("CustomerID", "GeoID").join(

@@ -94,20 +94,21 @@ def ntile_by(df: DataFrame, order: Sequence[Column], buckets: int, name: str) ->
     return numbered.withColumn(name, tile.cast("int")).drop("_rn", "_total")
 
 
-def running_by_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                     sums: dict[str, str], seq_name: str | None = None,
-                     num_partitions: int | None = None) -> DataFrame:
-    """Per group, the 1-based position in ``order`` and running sums (current row included).
-
-    ``sums`` maps an output name to the column summed. A group holding a large share of
-    the rows is split over several range partitions, so no task holds a whole hot group:
-    each (group, partition) slice sums locally and adds the totals of earlier slices.
-    """
+def in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all tasks by ``group`` and then ``order``, once, with the number of each
+    row's range in ``_pid``. A group holding a large share of the rows is split over several ranges."""
     n = num_partitions or _num_partitions(df)
-    keyed = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn(
-        "_pid", F.spark_partition_id())
-    keyed = reliable_checkpoint(keyed)
+    return reliable_checkpoint(df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn(
+        "_pid", F.spark_partition_id()))
+
 
+def running_in_ranges(keyed: DataFrame, group: Sequence[str], order: Sequence[Column], sums: dict[str, str],
+                      seq_name: str | None = None) -> DataFrame:
+    """Running sums and positions per ``group`` over rows from :func:`in_ranges`, which keep their range.
+
+    The rows may have been sorted by fewer group columns, so nested totals, such as those of a year and of its quarters,
+    come from one sort. Each (group, range) slice sums locally and adds the totals of earlier slices.
+    """
     slice_stats = keyed.groupBy(*group, "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"),
         *[F.sum(src).alias(f"_tot_{out}") for out, src in sums.items()],
@@ -137,6 +138,14 @@ def running_by_group(df: DataFrame, group: Sequence[str], order: Sequence[Column
     if seq_name:
         adds[seq_name] = (F.col("_off_cnt") + F.col("_lseq")).cast("int")
     out = joined.withColumns(adds)
-    drop = ["_pid", "_lseq", "_off_cnt", *[f"_loc_{o}" for o in sums],
-            *[f"_off_{o}" for o in sums]]
-    return out.drop(*drop)
+    return out.drop("_lseq", "_off_cnt", *[f"_loc_{o}" for o in sums], *[f"_off_{o}" for o in sums])
+
+
+def running_by_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                     sums: dict[str, str], seq_name: str | None = None,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Per group, the 1-based position in ``order`` and running sums (current row included).
+
+    ``sums`` maps an output name to the column summed. No task holds a whole hot group.
+    """
+    return running_in_ranges(in_ranges(df, group, order, num_partitions), group, order, sums, seq_name).drop("_pid")

@@ -15,7 +15,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,14 +105,19 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def split_files(landing: DataFrame) -> DataFrame:
+    """The records of every landed ``.csv`` file; record 0 is its header."""
+    files = landing.filter(F.lower(F.col("path")).endswith(".csv")).select("path", "content")
+    return files.mapInPandas(_split_batches, RECORD_SCHEMA)
+
+
 def csv_records(landing: DataFrame) -> DataFrame:
-    """One row per CSV record of every landed ``.csv`` file, with its class.
+    """One row per CSV record of every landed ``.csv`` file but for headers, with its class.
 
-    ``kind`` is ``header``, ``good`` (field count equals the header's and not all empty),
+    ``kind`` is ``good`` (field count equals the header's and not all empty),
     ``empty`` (every field empty) or ``corrupt`` (field count differs from the header's).
     """
-    files = landing.filter(F.lower(F.col("path")).endswith(".csv")).select("path", "content")
-    recs = files.mapInPandas(_split_batches, RECORD_SCHEMA)
+    recs = split_files(landing)
     header = recs.filter(F.col("record_no") == 0).select(
         "path", F.col("fields").alias("header"))
     body = recs.filter(F.col("record_no") > 0).join(header, "path", "left")
@@ -183,15 +188,52 @@ def landed_table(landing: DataFrame, table_name: str,
     return recs.select(*typed_columns(schema))
 
 
-def undeclared_schemas(records: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """The text columns of each landed CSV file without a declared schema, by its header. One
-    row per kind of file reaches the driver."""
-    found: dict[str, dict[str, tuple[str, str]]] = {}
-    headers = records.filter(~F.col("table_name").isin(*LANDED_CSV_SCHEMAS)).select("table_name", "header")
-    for name, header in sorted(map(tuple, headers.distinct().collect())):
-        for column in filter(None, map(str.strip, header)):
-            found.setdefault(name, {}).setdefault(column.lower(), (column, "string"))
-    return {name: list(columns.values()) for name, columns in found.items()}
+def _filled(value: Column) -> Column:
+    """A field without the blanks around it; NULL if nothing is left."""
+    return F.nullif(F.trim(value), F.lit(""))
+
+
+DAY = r"\d{4}-\d{2}-\d{2}"
+# Types in the order in which they are tried, with the form that a value must have.
+INFERRED_TYPES = {
+    "bigint": r"[+-]?\d+", "double": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", "date": DAY,
+    "timestamp": DAY + r"[ T]\d{2}:\d{2}:\d{2}", "boolean": "(?i)true|false",
+}
+
+
+def inferred_columns(landing: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """``path, position, column_name, column_type, filled`` for each header column of each landed CSV file.
+
+    The type is the first of ``INFERRED_TYPES`` that all of the column's filled values have, over the whole
+    file, or else string. Values are counted per column before the shuffle. ``filled`` is their number.
+    """
+    records = records if records is not None else csv_records(landing)
+    value = F.col("value")
+
+    def fits(kind: str, form: str) -> Column:
+        return value.rlike(f"^({form})$") & value.try_cast(kind).isNotNull()
+
+    headers = split_files(landing).filter("record_no = 0").select("path", F.posexplode("fields").alias("place", "name"))
+    found = (records.filter("kind = 'good'").select("path", F.posexplode("fields").alias("place", "value"))
+             .withColumn("value", _filled(value)).filter("value is not null").groupBy("path", "place")
+             .agg(F.count("*").alias("filled"), *[F.bool_and(fits(k, form)).alias(k) for k, form in INFERRED_TYPES.items()]))
+    first = F.coalesce(*[F.when(F.col(kind), kind) for kind in INFERRED_TYPES], F.lit("string"))
+    return headers.join(found, ["path", "place"], "left").select(
+        "path", (F.col("place") + 1).alias("position"), F.trim("name").alias("column_name"), first.alias("column_type"),
+        F.coalesce("filled", F.lit(0)).cast("long").alias("filled"))
+
+
+def inferred_table(records: DataFrame, path: str, columns: list[tuple[int, str, str]]) -> DataFrame:
+    """The good records of one landed CSV file with its ``columns`` (position, name, type). A column without a
+    name, or with one that an earlier column has in any case, is named by its position."""
+    taken: set[str] = set()
+    out = []
+    for position, name, kind in sorted(columns):
+        if not name or name.lower() in taken:
+            name = f"{name or 'column'}_{position}"
+        taken.add(name.lower())
+        out.append(_filled(F.get("fields", F.lit(position - 1))).try_cast(kind).alias(name))
+    return records.filter((F.col("path") == path) & (F.col("kind") == "good")).select(*out)
 
 
 def quarantine(landing: DataFrame, records: DataFrame | None = None) -> DataFrame:

@@ -8,10 +8,13 @@ the scan as pushed filters and a pruned read schema.
 from __future__ import annotations
 
 import hashlib
-import os
+import inspect
+import time
 import uuid
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "book_orders", "ledger_entries", "budget_lines", "stock_snapshots", "book_returns",
@@ -130,17 +133,42 @@ def output_dir(spark: SparkSession, source_folder: str) -> str:
     return f"{shared_work_dir(spark)}/inkwell-tables/{tag}"
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version in a stored table's folder, or None."""
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The complete versions in a stored table's folder, the oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
+        return []
     found = [s.getPath() for s in fs.listStatus(path)]
-    done = [str(p.toString()) for p in found
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-    return max(done, default=None)
+    return sorted(str(p.toString()) for p in found if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version in a stored table's folder, or None."""
+    return max(versions(spark, folder), default=None)
+
+
+def new_version(fingerprint: str = "") -> str:
+    """A name for a table's next version: later ones sort higher, and it ends in the fingerprint
+    of the input that the version was made from."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{fingerprint and '-' + fingerprint}"
+
+
+def code_digest(*modules: ModuleType) -> str:
+    """A digest of the code of ``modules``: what they made before is out of date once it changes."""
+    return hashlib.sha1("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+
+
+def fingerprint(spark: SparkSession, path: str, made_by: str = "") -> str:
+    """A short digest of the names, sizes and times of change of the files under ``path``, and of ``made_by``.
+
+    Spark lists the files; none is opened. Any file added, removed or written again changes the digest.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    seen = files.agg(F.count("file"), F.sum("file")).first()
+    return hashlib.sha1(f"{seen[0]} {seen[1]} {made_by}".encode()).hexdigest()[:16]
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> str:

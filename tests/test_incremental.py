@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import month_start
 from inkwell.operators import cleaning, incremental
+from inkwell.sources.tables import RAW_SCHEMAS
 
 
 def monthly(orders):
@@ -31,3 +32,17 @@ def test_rows_in_any_batches_give_the_cleaned_table(spark, data_dir, tmp_path, f
     sales = {(r.month_start, r.Channel): (r.orders, r.units, r.revenue)
              for r in incremental.current_sales(spark, store).collect()}
     assert sales == monthly(want)
+
+
+def test_versions_that_differ_by_nan(spark, tmp_path):
+    """NaN sorts after every number, as in a batch."""
+    schema = "OrderID string, Quantity long, UnitPrice double"
+    rows = [("O1", 1, float("nan")), ("O1", 1, 5.0), ("O2", 1, 2.0), ("O2", 1, float("nan")), ("O3", 2, float("nan"))]
+    raw = spark.createDataFrame(rows, schema)
+    columns = [f.split() for f in RAW_SCHEMAS["book_orders"].split(", ")]
+    raw = raw.select(*[(F.col(n) if n in raw.columns else F.lit(None)).cast(k).alias(n) for n, k in columns])
+    source, store = str(tmp_path / "in"), str(tmp_path / "store")
+    raw.repartition(5).write.parquet(source)
+    incremental.refresh_orders(spark, source, store, 1)
+    want, got = cleaning.clean_orders(raw), incremental.current_orders(spark, store)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -126,8 +126,8 @@ def _brute_grouped(lines, key_of):
     return {k: (v[0], len(v[1]), len(v[2])) for k, v in out.items()}
 
 
-ORDER_LINES = [  # repeated order ids, a NULL customer, a NULL date, a NULL order id
-    ("O1", D(2024, 1, 5), "C1", 10.0), ("O1", D(2024, 1, 5), "C1", 5.0),
+ORDER_LINES = [  # cleaned orders: one row per id; a NULL customer, a NULL date, a NULL order id
+    ("O1", D(2024, 1, 5), "C1", 10.0), ("O8", D(2024, 1, 5), "C1", 5.0),
     ("O2", D(2024, 1, 9), "C2", 7.0), ("O3", D(2024, 2, 1), "C1", 3.0),
     ("O4", D(2024, 2, 3), "C3", 4.0), ("O5", None, "C2", 100.0),
     ("O6", D(2024, 2, 3), None, 50.0), (None, D(2024, 2, 4), "C4", 2.0),
@@ -166,7 +166,7 @@ def test_customer_type_revenue_matches_brute_force(spark):
     got = {(r.CustomerType, r.month_start): (r.revenue, r.orders, r.customers)
            for r in reports.customer_type_revenue(orders, customers).collect()}
     assert got == want
-    assert got[("Retail", D(2024, 1, 1))] == (15.0, 1, 1)
+    assert got[("Retail", D(2024, 1, 1))] == (15.0, 2, 1)
     assert got[("Unknown", D(2024, 1, 1))] == (1.5, 1, 1)  # customer not in the table
 
 
