@@ -127,25 +127,22 @@ def _two_for(free: np.ndarray, room: int, least: int) -> list[int] | None:
     return sorted([int(lengths[best]), int(lengths[at[best]])], reverse=True) if total[best] > least else None
 
 
-def packed(pieces: DataFrame, doc_id: str = "doc_id", size: int = 1024, lane_tokens: int = 1 << 23) -> DataFrame:
+def packed(pieces: DataFrame, doc_id: str = "doc_id", size: int = 1024, lane_tokens: int = 1 << 21) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in sequences of ``size`` tokens.
 
-    Only the number of pieces of each length, ``size`` numbers at most, is needed on Spark's driver,
+    Only the number of pieces of each length, ``size`` numbers at most, reaches Spark's driver,
     where :func:`best_two_fit` plans the sequences. Each piece then takes the slot in the plan
     that its rank among the pieces of its length gives it. Ranks are counted in lanes of about ``lane_tokens`` tokens
     of one length, so a frequent length is spread over as many tasks as it needs. Lengths are 1 to ``size``.
     """
     spark = pieces.sparkSession
-    lanes = [1] * size
-    for length, n in map(tuple, pieces.groupBy("length").count().collect()):
-        lanes[length - 1] = max(4, ceil(length * n / lane_tokens))
+    counts = dict(map(tuple, pieces.groupBy("length").count().collect()))
+    lanes = [max(4, ceil(length * counts.get(length, 0) / lane_tokens)) for length in range(1, size + 1)]
     of_length = F.get(F.array(*map(F.lit, lanes)), F.col("length").cast("int") - 1)
     rows = pieces.withColumn("lane", F.pmod(F.xxhash64(doc_id, "piece"), of_length))
-    counts: dict[int, int] = {}
-    before = []
-    for length, lane, n in sorted(map(tuple, rows.groupBy("length", "lane").count().collect())):
-        before.append((length, lane, counts.get(length, 0)))
-        counts[length] = counts.get(length, 0) + n
+    earlier = Window.partitionBy("length").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("length", "lane").count().select(
+        "length", "lane", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
 
     slots, sequence, given = [], 0, dict.fromkeys(counts, 0)
     for bins, items in best_two_fit(counts, size):
@@ -154,11 +151,10 @@ def packed(pieces: DataFrame, doc_id: str = "doc_id", size: int = 1024, lane_tok
             given[length] += bins
         sequence += bins
 
-    before = spark.createDataFrame(before, "length long, lane long, before long")
     slots = spark.createDataFrame(slots, "length long, low long, high long, sequence long, offset long")
     in_lane = Window.partitionBy("length", "lane").orderBy(doc_id, "piece")
     return (rows.withColumn("rank", F.row_number().over(in_lane) - 1)
-            .join(F.broadcast(before), ["length", "lane"])
+            .join(before, ["length", "lane"])
             .withColumn("rank", F.col("rank") + F.col("before"))
             .join(F.broadcast(slots.withColumnRenamed("length", "slot length")),
                   (F.col("length") == F.col("slot length")) & (F.col("rank") >= F.col("low"))
