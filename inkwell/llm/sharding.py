@@ -51,7 +51,7 @@ def splitters(rows: DataFrame, shards: int, tolerance: float, total: int) -> lis
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", text: str = "text",
-                   tolerance: float = 0.002, lane_bytes: int = 32 << 20) -> DataFrame:
+                   tolerance: float = 0.002, lane_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (0 to ``shards`` - 1) and ``slot``, a place in the shard
     without gaps from 0.
 
@@ -80,5 +80,5 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", te
               .select("shard", "shard lane", F.coalesce("rows before", F.lit(0)).alias("rows before")))
     in_lane = Window.partitionBy("shard", "shard lane").orderBy("sort key")
     return (placed(keyed, "sort key").withColumn("slot", F.row_number().over(in_lane) - 1)
-            .join(F.broadcast(before), ["shard", "shard lane"])
+            .join(before, ["shard", "shard lane"])
             .select(*docs.columns, "size", "shard", (F.col("slot") + F.col("rows before")).cast("long").alias("slot")))
