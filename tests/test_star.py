@@ -66,7 +66,7 @@ BY = [(), ("Genre",), ("year",), ("WarehouseID",), ("DepartmentID",), ("Genre",
 FILTERS = [{}, {"year": [2025]}, {"Genre": ["fiction"], "DepartmentID": ["D1"]}, {"WarehouseID": ["W2"], "year": [2025, 2024]}]
 
 
-@pytest.mark.parametrize("by, filters", itertools.product(BY, FILTERS))
+@pytest.mark.parametrize("by, filters", list(itertools.product(BY, FILTERS)))
 def test_all_measures(tables, by, filters):
     got = {tuple(r)[:len(by)]: tuple(r)[len(by):] for r in company_breakdown(*tables, by=by, filters=filters).collect()}
     want = expected(by, filters)
