@@ -1,46 +1,37 @@
 """Cleaned orders and monthly channel sales kept current while order rows arrive.
 
-A stream keeps the version of each order that cleaning would keep, as keyed state. When a new row
-changes it, the new version is written with ``change`` 1 and the one it replaces with -1. Each batch
-costs work for its own rows only, and no row is too late to correct an earlier month.
+The version of each order that cleaning would keep is stored as a table of changes. When new rows
+bring an order a smaller version, it is written with ``change`` 1 and the one it replaces with -1. A
+batch cleans, compares and sums up its own rows only; of the orders stored before, it looks up those
+that it has new rows of. No row is too late to correct an earlier month.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inkwell.functions import month_start
-from inkwell.operators.cleaning import clean_order_lines, dedupe_keep_smallest
-from inkwell.sources.tables import RAW_SCHEMAS, empty_raw_table, stream_table
+from inkwell.operators.cleaning import clean_orders, dedupe_keep_smallest
+from inkwell.sources.tables import RAW_SCHEMAS, stream_table
 
-NUMBERS = {"UnitPrice", "Discount", "TotalAmount"}
 MONEY = "decimal(38,8)"  # sums of changes cancel exactly in decimals
 
 
-NOT_FINITE = {"NaN", "Infinity", "-Infinity"}  # how numbers that JSON lacks are written
-
-
-def _place(row: str) -> list:
-    """A row in column order as Spark sorts it: NULL before any value, and NaN after any number."""
-    def place(name: str, value) -> tuple:
-        if name in NUMBERS and value in NOT_FINITE:
-            value = float(value)
-        return value is not None, value != value, 0 if value != value else value
-    return [place(*item) for item in json.loads(row).items()]
-
-
-def _revise(key, batches, state):
-    """The changes that new rows of one order make to its kept version."""
-    old = state.get[0] if state.exists else None
-    best = min((row for batch in batches for row in batch["row"]), key=_place)
-    if old is None or _place(best) < _place(old):
-        state.update((best,))
-        yield pd.DataFrame({"row": [best] + [old] * (old is not None), "change": [1] + [-1] * (old is not None)})
+def _changes(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What the orders ``new``, one row each, change in the ``stored`` versions, of which an order may have several."""
+    if stored is None:
+        return new.withColumn("change", F.lit(1))
+    columns = new.columns
+    same = F.col("id").eqNullSafe(F.col("OrderID"))
+    ids = new.select(F.col("OrderID").alias("id"))
+    old = dedupe_keep_smallest(stored.select(*columns).join(ids, same, "left_semi"), ["OrderID"])
+    pairs = new.select(F.col("OrderID").alias("id"), F.struct(*columns).alias("new")).join(
+        old.select("OrderID", F.struct(*columns).alias("old")), same, "left")
+    revised = pairs.filter(F.col("old").isNull() | (F.col("new") < F.col("old")))
+    versions = F.array(F.struct(F.col("new").alias("row"), F.lit(1).alias("change")),
+                       F.struct(F.col("old").alias("row"), F.lit(-1).alias("change")))
+    return revised.select(F.inline(versions)).filter("row is not null").select("row.*", "change")
 
 
 def refresh_orders(spark: SparkSession, source: str, store: str, files_per_batch: int | None = None) -> None:
@@ -49,24 +40,20 @@ def refresh_orders(spark: SparkSession, source: str, store: str, files_per_batch
     ``store`` holds the changes, the monthly sums of each batch and the stream's progress. A batch
     that was stopped runs again under its number and replaces what it had written.
     """
-    cleaned = clean_order_lines(empty_raw_table(spark, "book_orders")).schema
-    lines = clean_order_lines(stream_table(spark, source, RAW_SCHEMAS["book_orders"], files_per_batch))
-    rows = lines.select("OrderID", F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"}).alias("row"))
-    changes = rows.groupBy("OrderID").applyInPandasWithState(
-        _revise, "row string, change int", "row string", "update", GroupStateTimeout.NoTimeout)
-
     def write(batch: DataFrame, number: int) -> None:
-        at = f"{store}/changes/batch={number}"
-        batch.select(F.from_json("row", cleaned).alias("row"), "change").select("row.*", "change") \
-             .write.mode("overwrite").parquet(at)
+        session, at = batch.sparkSession, f"{store}/changes/batch={number}"
+        stored = session.read.parquet(f"{store}/changes").filter(
+            (F.col("batch") < number) & (F.col("change") == 1)) if number else None
+        _changes(clean_orders(batch), stored).write.mode("overwrite").parquet(at)
         sign = F.col("change")
-        (batch.sparkSession.read.parquet(at)
+        (session.read.parquet(at)
          .groupBy(month_start("OrderDate").alias("month_start"), "Channel")
          .agg(F.sum(sign).alias("orders"), F.sum(sign * F.col("Quantity")).alias("units"),
               F.sum(sign * F.col("TotalAmount").cast(MONEY)).cast(MONEY).alias("revenue"))
          .write.mode("overwrite").parquet(f"{store}/sales/batch={number}"))
 
-    (changes.writeStream.outputMode("update").foreachBatch(write)
+    rows = stream_table(spark, source, RAW_SCHEMAS["book_orders"], files_per_batch)
+    (rows.writeStream.foreachBatch(write)
      .option("checkpointLocation", f"{store}/progress").trigger(availableNow=True).start().awaitTermination())
 
 

@@ -46,3 +46,18 @@ def test_versions_that_differ_by_nan(spark, tmp_path):
     incremental.refresh_orders(spark, source, store, 1)
     want, got = cleaning.clean_orders(raw), incremental.current_orders(spark, store)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_an_order_revised_twice_and_one_without_a_channel(spark, tmp_path):
+    """Changes are found by joins with the stored orders, so the stream keeps no state of its own."""
+    columns = [f.split() for f in RAW_SCHEMAS["book_orders"].split(", ")]
+    source, store = str(tmp_path / "in"), str(tmp_path / "store")
+    for rows in ([("O1", "2025-03-01", 5, "Retail"), ("O2", "2025-03-02", 1, None)], [("O1", "2025-02-01", 7, "Retail")],
+                 [("O1", "2025-02-01", 3, "Online"), ("O1", "2025-04-01", 1, "Retail"), ("O3", "2025-02-09", 2, "Online")]):
+        raw = spark.createDataFrame(rows, "OrderID string, OrderDate string, Quantity long, Channel string")
+        raw.select(*[(F.col(n) if n in raw.columns else F.lit(None)).cast(k).alias(n) for n, k in columns]) \
+           .coalesce(1).write.mode("append").parquet(source)
+        incremental.refresh_orders(spark, source, store)
+    sales = {(str(r.month_start), r.Channel): (r.orders, r.units) for r in incremental.current_sales(spark, store).collect()}
+    assert sales == {("2025-02-01", "Online"): (2, 5), ("2025-03-01", None): (1, 1)}
+    assert not (tmp_path / "store" / "progress" / "state").exists()
