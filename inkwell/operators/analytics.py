@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import bands, date_key, month_start, pct, round_half_up
-from inkwell.operators.joins import join_by_key
 from inkwell.operators.windows import dense_rank_by, in_ranges, ntile_by, running_by_group, running_in_ranges
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
@@ -245,14 +244,13 @@ def sales_fact(orders: DataFrame, books: DataFrame, customers: DataFrame,
                lifetime: DataFrame) -> DataFrame:
     """Order lines with book and customer attributes and each customer's running total."""
     lines = orders.select("OrderID", "OrderDate", "CustomerID", "BookID", "TotalAmount")
-    running = running_by_group(
-        lines, ["CustomerID"],
-        [F.col("OrderDate").asc_nulls_first(), F.col("OrderID").asc_nulls_first()],
-        {"running_total": "TotalAmount"}, seq_name="order_sequence")
     b = books.select("BookID", "Genre", "SubGenre", "ImprintName", "Format")
     c = customers.select("CustomerID", "CustomerType", "Region", "Country").join(
         lifetime.select("CustomerID", "value_segment"), "CustomerID", "left")
-    j = join_by_key(running.join(b, "BookID", "left"), c, "CustomerID")
+    j = running_by_group(
+        lines, ["CustomerID"],
+        [F.col("OrderDate").asc_nulls_first(), F.col("OrderID").asc_nulls_first()],
+        {"running_total": "TotalAmount"}, seq_name="order_sequence", about=c).join(b, "BookID", "left")
     return j.select(
         "OrderID", "OrderDate", "CustomerID", "BookID", "TotalAmount", "Genre", "SubGenre",
         "ImprintName", "Format", "CustomerType", "Region", "Country", "value_segment",
