@@ -1,7 +1,9 @@
 """The whole batch: a stopped run that starts again, a rerun, and missing input."""
 
 import datetime as dt
+import pathlib
 import shutil
+import time
 
 import pytest
 
@@ -45,3 +47,21 @@ def test_missing_input_is_reported(spark, data_dir, tmp_path):
     assert report["load_landing_csv"] == ("raw", None, "skipped") and report["clean_payroll"][2] == "skipped"
     found = {r.table_name: r.health for r in jobs.table_health(spark, str(tmp_path)).collect()}
     assert report["table_health"][1] == 23 and found["FactOrders"] == "OK" and found["FactPayroll"] == "MISSING"
+
+
+def test_finished_stages_leave_no_shuffle_files(spark, data_dir, monkeypatch, tmp_path):
+    shutil.copy(data_dir / "odd" / "book_orders.parquet", tmp_path)
+    monkeypatch.setattr(jobs, "_stages", lambda: [("curated", "cohort_retention", jobs.cohort_retention)])
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for d in disk.localDirsString() for f in pathlib.Path(d).rglob("shuffle_*.data")}
+    before = shuffled()
+    assert written(jobs.full_refresh(spark, str(tmp_path)))["cohort_retention"][2] == "written"
+    for _ in range(50):  # Spark removes them in the background
+        left = shuffled() - before
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get(jobs.SHUFFLE_CLEANUP) == "false"
